@@ -28,19 +28,30 @@ def _bucket_of(value: Column, bounds: Column) -> Column:
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     sum_cols: Sequence[str],
     descending: bool = False,
     buckets: int = 64,
     accuracy: int = 10_000,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum of ``c`` in order) and ``seq`` (0-based
-    position in order) per group.  The order column must not be null and its values
-    must be unique within a group (aggregate ties first)."""
+    position in order) per group.
+
+    ``order_col`` is one column or a list; the first must be numeric and not null, and
+    the full order must be unique within a group (aggregate ties first).  ``bucket``
+    may give a ready bucket number that never decreases along the order (for example
+    the top bits of a uniform hash); otherwise buckets are cut at approximate
+    quantiles of the first order column.
+    """
     g = list(group_cols)
-    key = F.col(order_col) if not descending else -F.col(order_col)
-    data = df.withColumn("_key", key.cast("double"))
-    if buckets > 1:
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    sign = -1 if descending else 1
+    data = df.withColumn("_key", (F.col(cols[0]) * sign).cast("double"))
+    order = [(F.col(c).desc() if descending else F.col(c).asc()) for c in cols]
+    if bucket is not None:
+        data = data.withColumn("_bucket", bucket)
+    elif buckets > 1:
         qs = [i / buckets for i in range(1, buckets)]
         bounds = data.groupBy(*g).agg(F.percentile_approx("_key", qs, accuracy).alias("_bounds"))
         data = data.join(bounds, g, "inner") if g else data.crossJoin(bounds)
@@ -57,9 +68,10 @@ def running_totals(
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
     data = data.join(offsets, [*g, "_bucket"], "inner")
-    w = Window.partitionBy(*g, "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*g, "_bucket").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
     out = data.withColumns(
-        {f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(w) for c in sum_cols}
-        | {"seq": F.col("_off_n") + F.row_number().over(Window.partitionBy(*g, "_bucket").orderBy("_key")) - 1}
+        {f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(running) for c in sum_cols}
+        | {"seq": F.col("_off_n") + F.row_number().over(within) - 1}
     )
     return out.drop("_key", "_bucket", "_n", "_off_n", *[f"_off_{c}" for c in sum_cols])
