@@ -54,3 +54,36 @@ def job_dir(spark: SparkSession, job: str, run_tag: str | None = None) -> str:
     """A fresh output folder for one run of a job, below the shared folder."""
     tag = run_tag or uuid.uuid4().hex[:12]
     return os.path.join(shared_dir(spark), "kardia", job, tag)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kardia`` importable in executor Python workers (once per application).
+
+    Steps that run NumPy inside tasks pickle references to this package's functions.
+    When the package is not installed on the executors, a zip of it is handed to
+    ``SparkContext.addPyFile``, which distributes it like ``--py-files``.  Set
+    ``kardia.shipPackage=false`` when the package is installed cluster-wide.
+    """
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("kardia.shipPackage", "true").lower() == "false":
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="kardia-pyfiles-")
+    path = os.path.join(out_dir, "kardia.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
