@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", os.environ.get("KARDIA_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -87,3 +88,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from there.
+
+    Long multi-stage jobs (split -> draws -> fits -> metrics) otherwise build plans so
+    deep that planning itself becomes the cost; a reliable checkpoint also lets a
+    later stage survive the loss of the executors that computed the earlier ones.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
