@@ -11,7 +11,7 @@ from kardia.operators import encoding, sampling
 from kardia.operators.stored_models import load_linear_runs, score_with_runs
 from kardia.operators.respondents import valid_numeric
 from kardia.plans.common import catalog, clean, respondents, tables
-from kardia.session import job_dir
+from kardia.session import cut_lineage, job_dir
 from kardia.sources.catalog import Catalog
 
 SEED = 42
@@ -122,8 +122,11 @@ SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY coefficient DESC
 
 
 def split_clean(spark: SparkSession, data_dir: str, seed: int = SEED, cat: Catalog | None = None) -> DataFrame:
+    """Clean respondents with their split side, materialised once in the checkpoint
+    folder: the class counts, quotas and ranks that follow all read it again."""
     cat = cat or catalog(spark, data_dir)
-    return sampling.stratified_split(clean(spark, data_dir, cat), seed=seed)
+    c = cut_lineage(clean(spark, data_dir, cat))
+    return cut_lineage(sampling.stratified_split(c, seed=seed))
 
 
 def stratified_split_assign(spark: SparkSession, data_dir: str) -> DataFrame:
