@@ -60,7 +60,10 @@ def numeric_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_stats(spark: SparkSession, data_dir: str, cat: Catalog, run_id: int = VECTOR_RUN) -> encoding.ScalerStats:
-    run = load_linear_runs(tables(spark, data_dir).model_weights, tables(spark, data_dir).model_runs, [run_id])[0]
+    run = load_linear_runs(tables(spark, data_dir).model_weights, tables(spark, data_dir).model_runs, [run_id], cat)[0]
+    missing = [k for k, v in run.numeric.items() if v[1] is None or v[2] is None]
+    if missing or len(run.numeric) < len(cat.numeric):
+        raise ValueError(f"run {run_id} lacks z-score statistics for {missing or 'some numeric fields'}")
     return encoding.ScalerStats({k: v[1] for k, v in run.numeric.items()}, {k: v[2] for k, v in run.numeric.items()})
 
 
@@ -104,7 +107,7 @@ def linear_model_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent scored by every stored linear run: margin, probability, class."""
     cat = catalog(spark, data_dir)
     t = tables(spark, data_dir)
-    runs = load_linear_runs(t.model_weights, t.model_runs)
+    runs = load_linear_runs(t.model_weights, t.model_runs, catalog=cat)
     return score_with_runs(respondents(spark, data_dir), runs, cat)
 
 
