@@ -46,3 +46,21 @@ LABEL_SQL = (
     "CASE lower(regexp_replace(heart_disease, '^\\s+|\\s+$', '', 'g')) "
     "WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END"
 )
+
+
+def _valid_sql(col: str) -> str:
+    return (
+        f"({col} IS NOT NULL AND NOT isnan({col}) AND {col} BETWEEN "
+        f"(SELECT min_value FROM field_catalog WHERE field_name = '{col}') AND "
+        f"(SELECT max_value FROM field_catalog WHERE field_name = '{col}'))"
+    )
+
+
+# Clean, labelled current respondents (numerics valid), as DuckDB SQL; categoricals
+# are left raw because the jobs checked with it do not read them.
+CLEAN_NUMERIC_RESPONDENTS_SQL = f"""
+SELECT response_id, {LABEL_SQL} AS label, bmi, physical_health, mental_health, sleep_time
+FROM ({CURRENT_RESPONDENTS_SQL}) cur
+WHERE {LABEL_SQL} IS NOT NULL AND {_valid_sql('bmi')} AND {_valid_sql('physical_health')}
+  AND {_valid_sql('mental_health')} AND {_valid_sql('sleep_time')}
+"""

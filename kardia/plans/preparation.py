@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kardia.operators import encoding, sampling
 from kardia.operators.stored_models import load_linear_runs, score_with_runs
 from kardia.operators.respondents import valid_numeric
-from kardia.plans.common import catalog, clean, respondents, tables
+from kardia.plans.common import CLEAN_NUMERIC_RESPONDENTS_SQL, CURRENT_RESPONDENTS_SQL, catalog, clean, respondents, tables
 from kardia.session import cut_lineage, job_dir
 from kardia.sources.catalog import Catalog
 
@@ -59,6 +59,14 @@ def numeric_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.scaler_stats_frame(clean(spark, data_dir, cat), [f.name for f in cat.numeric])
 
 
+NUMERIC_SCALER_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS field_name, count(*)::BIGINT AS n, avg({c}) AS mean,
+           CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale
+        FROM ({CLEAN_NUMERIC_RESPONDENTS_SQL})"""
+    for c in ("bmi", "physical_health", "mental_health", "sleep_time")
+)
+
+
 def _run_stats(spark: SparkSession, data_dir: str, cat: Catalog, run_id: int = VECTOR_RUN) -> encoding.ScalerStats:
     run = load_linear_runs(tables(spark, data_dir).model_weights, tables(spark, data_dir).model_runs, [run_id], cat)[0]
     missing = [k for k, v in run.numeric.items() if v[1] is None or v[2] is None]
@@ -79,6 +87,22 @@ def zscore_apply(spark: SparkSession, data_dir: str, run_id: int = VECTOR_RUN) -
     )
 
 
+def _z_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN "
+        f"(SELECT min_value FROM field_catalog WHERE field_name = '{c}') AND (SELECT max_value FROM field_catalog WHERE field_name = '{c}') "
+        f"THEN ({c} - (SELECT center FROM model_weights WHERE run_id = 70001 AND feature = '{c}')) / "
+        f"(SELECT scale FROM model_weights WHERE run_id = 70001 AND feature = '{c}') END AS {c}_z"
+    )
+
+
+# Each respondent's numerics z-scored with run 70001's statistics, as DuckDB SQL.
+ZSCORE_APPLY_SQL = f"""
+SELECT response_id, {_z_sql('bmi')}, {_z_sql('physical_health')}, {_z_sql('mental_health')}, {_z_sql('sleep_time')}
+FROM ({CURRENT_RESPONDENTS_SQL}) cur
+"""
+
+
 def encoded_vectors(df: DataFrame, cat: Catalog, stats: encoding.ScalerStats, out: str = "features") -> tuple[DataFrame, list[str]]:
     """The 50-wide vector: z-scored numerics, then catalog indicators (fields in
     catalog order, levels in catalog order)."""
@@ -143,6 +167,21 @@ def stratified_kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return sampling.stratified_kfold(df, k=k).select("response_id", "label", "fold")
 
 
+# Unshuffled stratified folds of the clean respondents, as DuckDB SQL: rows of a class
+# in id order, block f holding as many rows as positions j with j % 5 = f.
+STRATIFIED_KFOLD_ASSIGN_SQL = f"""
+WITH c AS ({CLEAN_NUMERIC_RESPONDENTS_SQL}),
+r AS (SELECT response_id, label, row_number() OVER (PARTITION BY label ORDER BY response_id) - 1 AS j,
+             count(*) OVER (PARTITION BY label) AS n FROM c)
+SELECT response_id, label,
+       (CASE WHEN j < (n // 5) + least(1, n % 5) THEN 0
+             WHEN j < 2 * (n // 5) + least(2, n % 5) THEN 1
+             WHEN j < 3 * (n // 5) + least(3, n % 5) THEN 2
+             WHEN j < 4 * (n // 5) + least(4, n % 5) THEN 3 ELSE 4 END)::INT AS fold
+FROM r
+"""
+
+
 def draw_with_replacement(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` uniform draws with replacement per class among clean respondents."""
     df = clean(spark, data_dir).select("response_id", "label")

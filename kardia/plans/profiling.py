@@ -42,6 +42,19 @@ def null_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_counts(tables(spark, data_dir).survey_responses)
 
 
+SURVEY_COLUMNS_DOUBLE = ("bmi", "physical_health", "mental_health", "sleep_time")
+SURVEY_COLUMNS_OTHER = (
+    "response_id", "site_id", "collected_at", "loaded_at", "heart_disease", "smoking", "alcohol_drinking", "stroke",
+    "diff_walking", "sex", "age_category", "race", "diabetic", "physical_activity", "gen_health", "asthma",
+    "kidney_disease", "skin_cancer", "interviewer_note",
+)
+# Missing values per column of the raw table (NaN counts for doubles), as DuckDB SQL.
+NULL_COUNT_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, (count(*) FILTER (WHERE {c} IS NULL OR isnan({c})))::BIGINT AS missing, count(*)::BIGINT AS rows FROM survey_responses" for c in SURVEY_COLUMNS_DOUBLE]
+    + [f"SELECT '{c}' AS column_name, (count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS missing, count(*)::BIGINT AS rows FROM survey_responses" for c in SURVEY_COLUMNS_OTHER]
+)
+
+
 def label_prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive count and rate per site, plus an all-sites row with a null site."""
     cat = catalog(spark, data_dir)
@@ -70,6 +83,22 @@ def level_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.level_frequencies(respondents(spark, data_dir), cat)
 
 
+LABEL_AND_CATEGORICAL_FIELDS = (
+    "heart_disease", "smoking", "alcohol_drinking", "stroke", "diff_walking", "sex", "age_category", "race",
+    "diabetic", "physical_activity", "gen_health", "asthma", "kidney_disease", "skin_cancer",
+)
+# Raw values of the label and categorical fields with their catalog level, as DuckDB SQL.
+LEVEL_FREQUENCY_PROFILE_SQL = f"""
+WITH cur AS ({CURRENT_RESPONDENTS_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS field_name, {c} AS raw_value FROM cur" for c in LABEL_AND_CATEGORICAL_FIELDS)}),
+lv AS (SELECT field_name, unnest(levels) AS level FROM field_catalog WHERE role IN ('label', 'categorical'))
+SELECT l.field_name, l.raw_value, lv.level AS canonical_level, count(*)::BIGINT AS respondents
+FROM long l LEFT JOIN lv ON l.field_name = lv.field_name
+  AND lower(regexp_replace(l.raw_value, '^\\s+|\\s+$', '', 'g')) = lower(lv.level)
+GROUP BY ALL
+"""
+
+
 def field_validation_report(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
     """Clean, fixable, missing and invalid counts per catalog field.
 
