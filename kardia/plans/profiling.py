@@ -131,6 +131,26 @@ def numeric_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_NUMERIC = ("bmi", "physical_health", "mental_health", "sleep_time")
+
+
+def _valid(c: str) -> str:
+    return (f"{c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN (SELECT min_value FROM field_catalog WHERE field_name = '{c}') "
+            f"AND (SELECT max_value FROM field_catalog WHERE field_name = '{c}')")
+
+
+# Per numeric field and class: n, mean, population deviation, min and max of valid values, as DuckDB SQL.
+NUMERIC_SUMMARY_BY_LABEL_SQL = f"""
+WITH cur AS ({CURRENT_RESPONDENTS_SQL}),
+lab AS (SELECT *, {LABEL_SQL} AS label FROM cur WHERE {LABEL_SQL} IS NOT NULL),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS field_name, label, CASE WHEN {_valid(c)} THEN {c} END AS v FROM lab" for c in _NUMERIC)}),
+grid AS (SELECT field_name, l.label FROM field_catalog, (VALUES (0), (1)) l(label) WHERE role = 'numeric')
+SELECT g.field_name, g.label, count(v)::BIGINT AS n, avg(v) AS mean, stddev_pop(v) AS std_pop, min(v) AS min_value, max(v) AS max_value
+FROM grid g LEFT JOIN long ON g.field_name = long.field_name AND g.label = long.label
+GROUP BY g.field_name, g.label
+"""
+
+
 def label_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome rate per categorical field and catalog level, plus a null level for
     missing or invalid values; levels nobody chose still get a row."""
@@ -153,6 +173,23 @@ def label_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("positives").cast("double"), F.col("labelled")))
 
 
+_CATEGORICAL = LABEL_AND_CATEGORICAL_FIELDS[1:]
+# Outcome rate per categorical field and catalog level (null level: missing or invalid), as DuckDB SQL.
+LABEL_RATE_BY_LEVEL_SQL = f"""
+WITH cur AS ({CURRENT_RESPONDENTS_SQL}),
+lab AS (SELECT *, {LABEL_SQL} AS label FROM cur WHERE {LABEL_SQL} IS NOT NULL),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS field_name, {c} AS raw, label FROM lab" for c in _CATEGORICAL)}),
+lv AS (SELECT field_name, unnest(levels) AS level FROM field_catalog WHERE role = 'categorical'),
+canon AS (SELECT l.field_name, lv.level, l.label FROM long l LEFT JOIN lv ON l.field_name = lv.field_name
+          AND lower(regexp_replace(l.raw, '^\\s+|\\s+$', '', 'g')) = lower(lv.level)),
+agg AS (SELECT field_name, level, count(*) AS labelled, sum(label) AS positives FROM canon GROUP BY ALL),
+grid AS (SELECT field_name, level FROM lv UNION ALL SELECT field_name, NULL FROM field_catalog WHERE role = 'categorical')
+SELECT g.field_name, g.level, coalesce(a.labelled, 0)::BIGINT AS labelled, coalesce(a.positives, 0)::BIGINT AS positives,
+       a.positives::DOUBLE / a.labelled AS rate
+FROM grid g LEFT JOIN agg a ON g.field_name = a.field_name AND g.level IS NOT DISTINCT FROM a.level
+"""
+
+
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: rows, respondents, exact repeat rows and re-sent respondents.
 

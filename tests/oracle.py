@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,6 +21,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -42,7 +45,10 @@ def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
 
 
 def _key(t):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) if not isinstance(v, float) else (False, "f", round(v, 6)) for v in t)
+    return tuple(
+        (False, "f", round(v, 6), "") if isinstance(v, float) else (v is None, str(type(v)), 0, str(v) if v is not None else "")
+        for v in t
+    )
 
 
 def assert_same(spark_df, con, sql: str, tol: float = 1e-9):
