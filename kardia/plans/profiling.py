@@ -267,13 +267,23 @@ def feature_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, role string, position int")
 
 
-def approx_distinct_respondents_by_site(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct respondents per site and month (never above the row count)."""
-    s = tables(spark, data_dir).survey_responses.select("site_id", "response_id", "collected_at")
-    agg = s.groupBy("site_id", F.trunc(F.to_date("collected_at"), "month").alias("month")).agg(
+def approx_distinct_respondents_by_site(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+    """Distinct respondents per site and month: a HyperLogLog++ sketch for large groups,
+    an exact count for groups of at most ``exact_below`` rows (where one register
+    collision would already cost several percent).  Never above the row count."""
+    s = tables(spark, data_dir).survey_responses.select(
+        "site_id", F.trunc(F.to_date("collected_at"), "month").alias("month"), "response_id"
+    )
+    agg = s.groupBy("site_id", "month").agg(
         F.approx_count_distinct("response_id", rsd).alias("approx"), F.count(F.lit(1)).alias("rows")
     )
-    return agg.select("site_id", "month", F.least("approx", "rows").cast("bigint").alias("approx_respondents"))
+    small = agg.where(F.col("rows") <= exact_below).select("site_id", "month")
+    exact = s.join(small, ["site_id", "month"], "left_semi").groupBy("site_id", "month").agg(
+        F.count_distinct("response_id").alias("exact")
+    )
+    out = agg.join(exact, ["site_id", "month"], "left")
+    est = F.coalesce(F.col("exact"), F.least("approx", "rows"))
+    return out.select("site_id", "month", est.cast("bigint").alias("approx_respondents"))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
