@@ -46,6 +46,10 @@ def running_totals(
     """
     g = list(group_cols)
     cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    whole = not g
+    if whole:
+        df = df.withColumn("_all", F.lit(0))
+        g = ["_all"]
     sign = -1 if descending else 1
     data = df.withColumn("_key", (F.col(cols[0]) * sign).cast("double"))
     order = [(F.col(c).desc() if descending else F.col(c).asc()) for c in cols]
@@ -54,7 +58,7 @@ def running_totals(
     elif buckets > 1:
         qs = [i / buckets for i in range(1, buckets)]
         bounds = data.groupBy(*g).agg(F.percentile_approx("_key", qs, accuracy).alias("_bounds"))
-        data = data.join(bounds, g, "inner") if g else data.crossJoin(bounds)
+        data = data.join(bounds, g, "inner")
         data = data.withColumn("_bucket", _bucket_of(F.col("_key"), F.col("_bounds"))).drop("_bounds")
     else:
         data = data.withColumn("_bucket", F.lit(0))
@@ -74,4 +78,5 @@ def running_totals(
         {f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(running) for c in sum_cols}
         | {"seq": F.col("_off_n") + F.row_number().over(within) - 1}
     )
-    return out.drop("_key", "_bucket", "_n", "_off_n", *[f"_off_{c}" for c in sum_cols])
+    out = out.drop("_key", "_bucket", "_n", "_off_n", *[f"_off_{c}" for c in sum_cols])
+    return out.drop("_all") if whole else out
