@@ -100,3 +100,22 @@ def test_corrections_merge_removes_deleted(spark, sf0001):
     deletes = {r[0] for r in corr.where(F.lower(F.trim("action")) == "delete").select("response_id").collect()}
     assert not (ids & deletes)
     assert merged.count() == len(ids)
+
+
+def test_fitted_one_hot_rejects_unseen_on_request(spark, sf0001):
+    import pytest
+
+    with pytest.raises(ValueError, match="unseen"):
+        preparation.one_hot_fitted_apply(spark, sf0001, handle_unknown="error")
+    assert preparation.one_hot_fitted_apply(spark, sf0001, write_unseen=False).where(F.col("value") > 1).count() == 0
+
+
+def test_training_fails_clearly(spark):
+    import pytest
+
+    one_class = spark.createDataFrame([(1, 0), (2, 0)], "response_id long, label int")
+    with pytest.raises(ValueError, match="class 1"):
+        workflows.require_trainable(one_class)
+    with_null = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "response_id long, label int")
+    with pytest.raises(ValueError, match="null label"):
+        workflows.require_trainable(with_null)
