@@ -167,6 +167,24 @@ def model_comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MODEL_COMPARISON_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT run_id, count(*) AS n,
+         count(*) FILTER (WHERE label = 0 AND predicted = 0)::DOUBLE AS tn,
+         count(*) FILTER (WHERE label = 0 AND predicted = 1)::DOUBLE AS fp,
+         count(*) FILTER (WHERE label = 1 AND predicted = 0)::DOUBLE AS fn,
+         count(*) FILTER (WHERE label = 1 AND predicted = 1)::DOUBLE AS tp
+  FROM ({SCORED_ROWS_SQL}) GROUP BY run_id),
+m AS (SELECT run_id, n, (tp + tn) / n AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS p1,
+             coalesce(tp / nullif(tp + fn, 0), 0) AS r1 FROM t),
+a AS ({ROC_AUC_BY_RUN_SQL})
+SELECT m.run_id, r.model, m.n::BIGINT AS rows, m.accuracy, m.p1 AS precision_1, m.r1 AS recall_1,
+       coalesce(2 * m.p1 * m.r1 / nullif(m.p1 + m.r1, 0), 0) AS f1_1, a.auc,
+       (rank() OVER (ORDER BY a.auc DESC))::INT AS auc_rank
+FROM m JOIN a ON m.run_id = a.run_id LEFT JOIN model_runs r ON m.run_id = r.run_id
+"""
+
+
 def subgroup_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, TPR and FPR per run within each sex and age band."""
     cat = catalog(spark, data_dir)
