@@ -198,6 +198,25 @@ def subgroup_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.subgroup_rates(s.join(groups, "response_id", "inner"), ["run_id", "sex", "age_category"])
 
 
+SUBGROUP_METRICS_BY_RUN_SQL = f"""
+WITH s AS ({SCORED_ROWS_SQL}),
+cur AS ({CURRENT_RESPONDENTS_SQL}),
+lv AS (SELECT field_name, unnest(levels) AS level FROM field_catalog WHERE field_name IN ('sex', 'age_category')),
+g AS (SELECT cur.response_id,
+             (SELECT level FROM lv WHERE field_name = 'sex'
+               AND lower(level) = lower(regexp_replace(cur.sex, '^\\s+|\\s+$', '', 'g'))) AS sex,
+             (SELECT level FROM lv WHERE field_name = 'age_category'
+               AND lower(level) = lower(regexp_replace(cur.age_category, '^\\s+|\\s+$', '', 'g'))) AS age_category
+      FROM cur)
+SELECT s.run_id, g.sex, g.age_category, count(*)::BIGINT AS rows, (count(*) FILTER (WHERE label = 1))::BIGINT AS positives,
+       avg(CASE WHEN label = predicted THEN 1.0 ELSE 0.0 END) AS accuracy,
+       (count(*) FILTER (WHERE label = 1 AND predicted = 1))::DOUBLE / nullif(count(*) FILTER (WHERE label = 1), 0) AS tpr,
+       (count(*) FILTER (WHERE label = 0 AND predicted = 1))::DOUBLE / nullif(count(*) FILTER (WHERE label = 0), 0) AS fpr
+FROM s JOIN g ON s.response_id = g.response_id
+GROUP BY s.run_id, g.sex, g.age_category
+"""
+
+
 def calibration_bins_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability table per run: mean score against observed rate in ten score bins."""
     return metrics.calibration_bins(scored(spark, data_dir), RUN, bins=10)
