@@ -267,6 +267,16 @@ def feature_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, role string, position int")
 
 
+# Feature columns of the survey table by type, as DuckDB SQL over its schema.
+FEATURE_COLUMNS_BY_TYPE_SQL = """
+WITH cols AS (SELECT column_name, column_type, (row_number() OVER () - 1)::INT AS position FROM (DESCRIBE survey_responses))
+SELECT column_name, CASE WHEN column_type = 'DOUBLE' THEN 'numeric' ELSE 'categorical' END AS role, position
+FROM cols
+WHERE column_type IN ('DOUBLE', 'VARCHAR')
+  AND column_name IN (SELECT field_name FROM field_catalog WHERE role NOT IN ('id', 'meta', 'label'))
+"""
+
+
 def approx_distinct_respondents_by_site(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
     """Distinct respondents per site and month: a HyperLogLog++ sketch for large groups,
     an exact count for groups of at most ``exact_below`` rows (where one register
