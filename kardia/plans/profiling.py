@@ -43,6 +43,7 @@ def null_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SURVEY_COLUMNS_DOUBLE = ("bmi", "physical_health", "mental_health", "sleep_time")
+_NUMERIC = SURVEY_COLUMNS_DOUBLE
 SURVEY_COLUMNS_OTHER = (
     "response_id", "site_id", "collected_at", "loaded_at", "heart_disease", "smoking", "alcohol_drinking", "stroke",
     "diff_walking", "sex", "age_category", "race", "diabetic", "physical_activity", "gen_health", "asthma",
@@ -112,6 +113,37 @@ def field_validation_report(spark: SparkSession, data_dir: str, write_quarantine
     return profile.validation_report(cur, cat)
 
 
+def _validation_sql_text(c: str) -> str:
+    lv = f"(SELECT levels FROM field_catalog WHERE field_name = '{c}')"
+    key = f"lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+    return (
+        f"SELECT '{c}' AS field_name, "
+        f"(count(*) FILTER (WHERE {c} IS NOT NULL AND list_contains({lv}, {c})))::BIGINT AS clean, "
+        f"(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT list_contains({lv}, {c}) "
+        f"AND list_contains(list_transform({lv}, lambda x: lower(x)), {key})))::BIGINT AS fixable, "
+        f"(count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS missing, "
+        f"(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT list_contains(list_transform({lv}, lambda x: lower(x)), {key})))::BIGINT AS invalid "
+        f"FROM cur"
+    )
+
+
+def _validation_sql_number(c: str) -> str:
+    rng = (f"{c} BETWEEN (SELECT min_value FROM field_catalog WHERE field_name = '{c}') "
+           f"AND (SELECT max_value FROM field_catalog WHERE field_name = '{c}')")
+    return (
+        f"SELECT '{c}' AS field_name, (count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND {rng}))::BIGINT AS clean, "
+        f"0::BIGINT AS fixable, (count(*) FILTER (WHERE {c} IS NULL OR isnan({c})))::BIGINT AS missing, "
+        f"(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND NOT ({rng})))::BIGINT AS invalid FROM cur"
+    )
+
+
+# Clean, fixable, missing and invalid counts per catalog field, as DuckDB SQL.
+FIELD_VALIDATION_REPORT_SQL = (
+    f"WITH cur AS ({CURRENT_RESPONDENTS_SQL}) "
+    + " UNION ALL ".join([_validation_sql_text(c) for c in LABEL_AND_CATEGORICAL_FIELDS] + [_validation_sql_number(c) for c in _NUMERIC])
+)
+
+
 def numeric_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, population deviation, min and max of each valid numeric per class."""
     cat = catalog(spark, data_dir)
@@ -131,9 +163,6 @@ def numeric_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_NUMERIC = ("bmi", "physical_health", "mental_health", "sleep_time")
-
-
 def _valid(c: str) -> str:
     return (f"{c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN (SELECT min_value FROM field_catalog WHERE field_name = '{c}') "
             f"AND (SELECT max_value FROM field_catalog WHERE field_name = '{c}')")
