@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kardia.llm import exact_dedup, packing, shard_tree, token_store
+from kardia.llm import decontamination, exact_dedup, html_text, line_dedup, packing, quality, shard_tree, token_store
 from kardia.llm.staging import whole_text
 from kardia.llm.token_ids import read_vocabulary
 from kardia.session import job_dir
@@ -13,6 +13,8 @@ from kardia.sources.tables import read_table
 
 SEQUENCE_TOKENS, SEQUENCE_END = 2048, 0
 STORE_END = 2
+# Documents with at least this probability of being good stay.
+GOOD_FROM = 0.3
 # 24 shards: 3 regions of 2 racks of 4 shards.
 SHARDS = shard_tree.grid_topology(3, 2, 4)
 
@@ -48,3 +50,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are equal without white space, and which one of them stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, and how exactly."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_benchmark_items(docs, benchmark).drop("text_key")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether the document belongs to the fold that nothing is learned from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.train_quality_model(docs.filter(~held_out(5, 0)), labels.filter(~held_out(5, 0)))
+    return quality.score_quality(docs.select("doc_id", held_out(5, 0).alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
