@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kardia.llm import decontamination, exact_dedup, html_text, line_dedup, packing, quality, shard_tree, token_store
+from kardia.llm import decontamination, exact_dedup, html_text, line_dedup, packing, quality, shard_tree, shingle_join, token_store
 from kardia.llm.staging import whole_text
 from kardia.llm.token_ids import read_vocabulary
 from kardia.session import job_dir
@@ -80,3 +80,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs.select("doc_id", held_out(5, 0).alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: at least 85 % of the
+    four-word shingles of two linked documents are common."""
+    docs = read_table(spark, data_dir, "documents")
+    return shingle_join.similar_documents(docs, words=4, percent=85).drop("text_key")

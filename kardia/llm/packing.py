@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kardia.llm.staging import stage, start_python
-from kardia.llm.token_ids import TextEncoder
+from kardia.llm.token_ids import text_encoder
 
 # Pieces of one length are numbered within this many hash buckets, then offset by bucket.
 RANK_BUCKETS = 256
@@ -161,7 +161,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

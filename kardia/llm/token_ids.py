@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
 # A space after white space can belong to the token before it; such texts are encoded whole.
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_CACHE_ENTRIES, _CACHED_LENGTH = 400_000, 48
+_CACHE_ENTRIES, _CACHED_LENGTH = 1_000_000, 48
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -59,3 +60,9 @@ class TextEncoder:
         fresh = dict(zip(missing, self._encode([" " + w for w in missing]), strict=True))
         known.update((w, ids) for w, ids in fresh.items() if len(w) <= _CACHED_LENGTH)
         return head + b"".join([fresh[w] if w in fresh else known[w] for w in others])
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return TextEncoder(vocabulary)

@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kardia.llm.staging import start_python
-from kardia.llm.token_ids import TextEncoder
+from kardia.llm.token_ids import text_encoder
 
 # Ids per file; a task with more writes several files.
-FILE_IDS = 16_000_000
+FILE_IDS = 8_000_000
 _BLOCK = 512
 
 
@@ -94,8 +94,7 @@ def _write_file(folder: str, doc_ids: list[int | None], lengths: list[int], ids:
     files, path = _open(f"{folder}/{uuid.uuid4().hex}.ids")
     with files.open_output_stream(path) as out:
         out.write(json.dumps(header).encode() + b"\n")
-        for part in ids:
-            out.write(part)
+        out.write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}").tobytes())
         for part in (bounds.low, bounds.high, known.low, known.high):
             out.write(part)
     return path.rpartition("/")[2]
@@ -152,7 +151,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         width = 2 if max(encoder._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
@@ -166,11 +165,11 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist(), strict=True):
-                found = np.frombuffer(encoder.encode(text) + end, "<u4")
+                found = encoder.encode(text) + end
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                lengths.append(len(found))
-                ids.append(found.astype(f"<u{width}").tobytes())
-                held += len(found)
+                lengths.append(len(found) // 4)
+                ids.append(found)
+                held += len(found) // 4
                 if held >= FILE_IDS:
                     yield flush()
                     doc_ids, lengths, ids, held, number = [], [], [], 0, number + 1
@@ -205,13 +204,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name, start in zip(batch["file"], batch["start"], strict=True):
                 file = TokenFile(f"{folder}/{name}")
-                for first in range(0, len(file), 1024):
-                    last = min(first + 1024, len(file))
+                for first in range(0, len(file), 256):
+                    last = min(first + 256, len(file))
                     bounds = file.bounds.select(np.arange(first, last + 1))
-                    checks = [
-                        zlib.crc32(file.ids(a, b).astype("<u4").tobytes())
-                        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
-                    ]
+                    ids = memoryview(file.ids(int(bounds[0]), int(bounds[-1])).astype("<u4").tobytes())
+                    places = (4 * (bounds - bounds[0])).tolist()
+                    checks = [zlib.crc32(ids[a:b]) for a, b in zip(places[:-1], places[1:], strict=True)]
                     yield pd.DataFrame({
                         "doc_id": pd.array(file.doc_ids(first, last), dtype="Int64"),
                         "start": start + bounds[:-1],
