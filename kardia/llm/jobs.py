@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kardia.llm import decontamination, exact_dedup, html_text, line_dedup, packing, quality, shard_tree, shingle_join, token_store
+from kardia.llm import (
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    shard_tree,
+    shingle_join,
+    token_store,
+)
 from kardia.llm.staging import whole_text
 from kardia.llm.token_ids import read_vocabulary
 from kardia.session import job_dir
@@ -87,3 +98,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     four-word shingles of two linked documents are common."""
     docs = read_table(spark, data_dir, "documents")
     return shingle_join.similar_documents(docs, words=4, percent=85).drop("text_key")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(7, 2).alias("held_out"), "text")
+    model, vocabulary = language_model.train_language_model(docs.filter("not held_out"))
+    return language_model.score_texts(docs, model, vocabulary)

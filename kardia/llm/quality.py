@@ -135,8 +135,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     return fit(trusted, mixed, min(max(good / total, 0.01), 0.99))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with the probability that each whole text is good, as ``score``.
+def score_quality(docs: DataFrame, model: QualityModel, into: str = "score") -> DataFrame:
+    """``docs`` with the probability that each whole text is good in column ``into``.
 
     Null texts are scored as empty ones.
     """
@@ -148,4 +148,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(shared.value.score(np.stack([describe(t, shapes) for t in texts])) if len(texts) else [], dtype=float)
 
-    return docs.withColumn("score", F.pandas_udf(of, "double")(whole_text("text")))
+    return docs.withColumn(into, F.pandas_udf(of, "double")(whole_text("text")))
