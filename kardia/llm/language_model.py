@@ -19,42 +19,25 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kardia.llm.staging import stage, start_python
-from kardia.llm.words import WordIndex
+from kardia.llm.words import mix, word_hashes
 
 TOP_WORDS, ENDINGS, FEATURES = 32, 32, 8192
 CLASSES = TOP_WORDS + ENDINGS
-ROUNDS, BATCH = 2, 4096
+ROUNDS, BATCH, STEP = 2, 4096, 1024
 # Words whose counts every task holds; 16 bytes each.
 HELD_WORDS = 500_000
-END = b"\n"  # the end of a text; no word has white space
+COUNTED_TOGETHER = 4_000_000
+END = np.uint64(0x6A09E667F3BCC909)  # stands for the end of a text
 
 
-class TokenIndex(WordIndex):
-    """Words with the class of their ending."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.endings = bytearray()
-
-    def __missing__(self, word: bytes) -> int:
-        self.endings.append(xxhash.xxh32_intdigest(word[-3:]) % ENDINGS)
-        return super().__missing__(word)
-
-    def restart(self) -> None:
-        super().restart()
-        self.endings = bytearray()
-
-    def tokens(self, text: str | None) -> np.ndarray:
-        """The text's words, then its end."""
-        return np.append(self.numbers(text), self[END])
-
-    def ending(self, numbers: np.ndarray) -> np.ndarray:
-        return np.frombuffer(bytes(self.endings), np.uint8)[numbers].astype(np.int64)
+def tokens_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and class of ending for each word of a text and for its end."""
+    hashes, last = word_hashes(text)
+    return np.append(hashes, END), np.append((mix(last) % np.uint64(ENDINGS)).astype(np.int64), 0)
 
 
 @dataclass(frozen=True)
@@ -98,30 +81,27 @@ def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, features: np
 
 
 def train_step(weights: np.ndarray, met: np.ndarray, prior: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step on a batch, in place.  ``met`` counts how often each feature was
-    seen; its steps shrink with that."""
+    """One stochastic gradient step on a batch, in place.
+
+    A feature that occurs several times in the batch moves by one of its tokens.  ``met``
+    counts how often each feature was seen; its steps shrink with that.
+    """
     slope = np.exp(class_log_probabilities(weights, prior, features))
     slope[np.arange(len(classes)), classes] -= 1
     for row in features:
-        order = np.argsort(row, kind="stable")
-        used, first, times = np.unique(row[order], return_index=True, return_counts=True)
-        met[used] += times
-        scale = rate / (times * np.sqrt(met[used] / times))
-        weights[used] -= np.add.reduceat(slope[order], first, axis=0) * scale[:, None].astype(np.float32)
+        met += np.bincount(row, minlength=len(met))
+        weights[row] -= slope * (rate / np.sqrt(met[row])).astype(np.float32)[:, None]
 
 
-def _batches(batches: Iterator[pd.DataFrame], index: TokenIndex) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Feature numbers, hashes and endings of whole texts, about ``BATCH`` tokens or more at a time."""
     held: list[tuple[np.ndarray, ...]] = []
     size = 0
     for batch in batches:
         for text in batch["text"]:
-            if index.full:
-                index.restart()
-            numbers = index.tokens(text)
-            hashes = index.hashed(numbers)
-            held.append((context_features(hashes), hashes, index.ending(numbers)))
-            size += len(numbers)
+            hashes, endings = tokens_of(text)
+            held.append((context_features(hashes), hashes, endings))
+            size += len(hashes)
             if size >= BATCH:
                 yield tuple(np.concatenate(x, axis=-1) for x in zip(*held, strict=True))
                 held, size = [], 0
@@ -132,28 +112,22 @@ def _batches(batches: Iterator[pd.DataFrame], index: TokenIndex) -> Iterator[tup
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, ending, times): the exact count of every token of ``docs``, words as hashes."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, counts = TokenIndex(), np.zeros(0, np.int64)
-
-        def counted() -> pd.DataFrame:
-            return pd.DataFrame({
-                "word": index.hashes().view(np.int64), "ending": np.frombuffer(bytes(index.endings), np.uint8).astype(np.int32),
-                "times": np.pad(counts, (0, len(index.words) - len(counts))),
-            })
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        hashes, endings = (np.concatenate(x) for x in zip(*held, strict=True))
+        words, first, times = np.unique(hashes, return_index=True, return_counts=True)
+        return pd.DataFrame({"word": words.view(np.int64), "ending": endings[first], "times": times})
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                if index.full:
-                    yield counted()
-                    index.restart()
-                    counts = np.zeros(0, np.int64)
-                numbers = index.tokens(text)
-                if len(index.words) > len(counts):
-                    counts = np.pad(counts, (0, len(index.words) + 50_000 - len(counts)))
-                np.add.at(counts, numbers, 1)
-            counts = counts[: max(len(index.words), 0)]
-        if len(index.words):
-            yield counted()
+                held.append(tokens_of(text))
+                size += len(held[-1][0])
+                if size > COUNTED_TOGETHER:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
 
     found = docs.select("text").mapInPandas(run, "word long, ending int, times long")
     return found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("times").alias("times"))
@@ -188,11 +162,11 @@ def train_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
 
         def learn(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             start, rate = shared.value
-            weights, met, index = start.weights.copy(), np.zeros(FEATURES, np.int64), TokenIndex()
-            for features, hashes, endings in _batches(batches, index):
+            weights, met = start.weights.copy(), np.zeros(FEATURES, np.int64)
+            for features, hashes, endings in _batches(batches):
                 classes = start.classes(hashes, endings)
-                for i in range(0, len(classes), BATCH):
-                    train_step(weights, met, start.prior, features[:, i : i + BATCH], classes[i : i + BATCH], rate)
+                for i in range(0, len(classes), STEP):
+                    train_step(weights, met, start.prior, features[:, i : i + STEP], classes[i : i + STEP], rate)
             if met.any():
                 change = (weights - start.weights).astype(np.float16)
                 yield pd.DataFrame({"met": [met.tobytes()], "change": [change.tobytes()]})
@@ -221,15 +195,12 @@ def score_texts(docs: DataFrame, model: Model, vocabulary: DataFrame) -> DataFra
     others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, index = shared.value, TokenIndex()
+        model = shared.value
         room = np.log10(model.class_tokens + model.class_words + 1.0)
         for texts in batches:
             rows = []
             for text in texts:
-                if index.full:
-                    index.restart()
-                numbers = index.tokens(text)
-                hashes, endings = index.hashed(numbers), index.ending(numbers)
+                hashes, endings = tokens_of(text)
                 features, classes = context_features(hashes), model.classes(hashes, endings)
                 score = 0.0
                 for i in range(0, len(classes), BATCH):
