@@ -29,31 +29,37 @@ from pyspark.sql import functions as F
 
 from kardia.llm.components import connected_components
 from kardia.llm.staging import stage, start_python, text_key
-from kardia.llm.words import WordIndex
+from kardia.llm.words import mix, word_hashes
 
 # Shingles are counted in runs of so many; one that stands in a single set of a run is rare.
 COUNTED_TOGETHER = 2_000_000
 FREQUENT_FROM, MOST_FREQUENT = 64, 1_000_000
+# Entries of rare shingles are about as small as FREQUENT_FROM; up to this size, what is left of
+# one after the first comparison is paired up, and larger ones go on node by node.
+PAIRED_UP_TO = 256
 # A node that many others are compared with is copied once for each so many of them.
 COMPARED_TOGETHER = 500
-# Size of the table that marks the nodes whose sets are needed, and of Spark's bitmaps.
+# Size of the table that marks the texts whose sets are needed, and of Spark's bitmaps.
 _FILTER_BITS, _BUCKET_BITS = 1 << 25, 32768
+_PARITY_BITS = 2048
 
 
-def shingle_set(text: str | None, words: int, index: WordIndex) -> np.ndarray:
+def shingle_set(text: str | None, words: int) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes; a shorter text is one."""
-    if index.full:
-        index.restart()
-    numbers = index.numbers(text)
-    if not len(numbers):
-        return np.empty(0, np.uint64)
-    hashes = index.hashed(numbers)
+    hashes = word_hashes(text)[0]
+    if not len(hashes):
+        return hashes
     size = min(words, len(hashes))
     out = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        out = (out ^ hashes[i : len(hashes) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return np.unique(out)
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(hashes) - size + 1 + i]
+    return np.unique(mix(out))
+
+
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A short bit string in which two sets differ by no more places than in shingles."""
+    odd = np.bincount((shingles & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -109,11 +115,11 @@ def _pairs(frequent: np.ndarray, length: int, group: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """A row per document (doc_id, text_key, node, size), and rows of how many sets hold a
+    """A row per document (doc_id, text_key, node, size, parity), and rows of how many sets hold a
     shingle (shingle, times), counted over runs of documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, held, count, nodes = WordIndex(), [], 0, set()
+        held, count, nodes = [], 0, set()
 
         def counted() -> pd.DataFrame:
             found, times = np.unique(np.concatenate(held), return_counts=True)
@@ -123,14 +129,14 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
-                shingles = shingle_set(text, words, index)
+                shingles = shingle_set(text, words)
                 node = node_of(shingles)
-                rows.append((doc_id, key, node, len(shingles)))
+                rows.append((doc_id, key, node, len(shingles), parity_bits(shingles)))
                 if len(shingles) and node not in nodes:
                     nodes.add(node)
                     held.append(shingles)
                     count += len(shingles)
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "node", "size"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "node", "size", "parity"])
             if count > COUNTED_TOGETHER:
                 yield counted()
                 held, count, nodes = [], 0, set()
@@ -140,11 +146,11 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), text_key("text").alias("text_key"), "text")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = {"doc_id": object, "text_key": "Int64", "node": "Int64", "size": "Int64", "shingle": "Int64", "times": "Int64"}
+        columns = {"doc_id": object, "text_key": "Int64", "node": "Int64", "size": "Int64", "parity": object, "shingle": "Int64", "times": "Int64"}
         for frame in run(batches):
             yield frame.reindex(columns=list(columns)).astype(columns)
 
-    found = texts.mapInPandas(whole, "doc_id string, text_key long, node long, size long, shingle long, times long")
+    found = texts.mapInPandas(whole, "doc_id string, text_key long, node long, size long, parity binary, shingle long, times long")
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
@@ -169,12 +175,12 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, nodes = WordIndex(), set()
+        nodes = set()
         known, levels = shared.value
         for batch in batches:
             entries, owners, sizes = [np.empty(0, np.uint64)], [], []
             for text in batch["text"]:
-                shingles = shingle_set(text, words, index)
+                shingles = shingle_set(text, words)
                 node = node_of(shingles)
                 if len(shingles) < 6 or node in nodes:
                     continue  # of under six shingles, only equal sets are similar
@@ -198,14 +204,29 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
     return docs.select("text").mapInPandas(run, "entry long, node long, size int")
 
 
-def _sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes, and perhaps of a few others.
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose parity bits differ in more places than two
+    similar sets of their sizes can."""
+
+    def differ(a: pd.Series, b: pd.Series) -> pd.Series:
+        bits = [np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (a, b)]
+        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.struct("size", "parity").alias(f"__{side}")), side)
+    places = F.pandas_udf(differ, "long")("__a.parity", "__b.parity")
+    most = (F.col("__a.size") + F.col("__b.size")) * (100 - percent)
+    return pairs.filter(places * (100 + percent) <= most).select("a", "b")
+
 
-    A bit table of fixed size tells the tasks which nodes are wanted, so texts are neither
+def _sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) of the texts with the given ``text_key``, and perhaps of a few others.
+
+    A bit table of fixed size tells the tasks which texts are wanted, so texts are neither
     joined nor shuffled.
     """
-    bit = F.pmod("node", F.lit(_FILTER_BITS)) + 1
-    rows = nodes.groupBy((F.bitmap_bucket_number(bit) - 1).alias("bucket")).agg(
+    bit = F.pmod("text_key", F.lit(_FILTER_BITS)) + 1
+    rows = wanted.groupBy((F.bitmap_bucket_number(bit) - 1).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     table = np.zeros((_FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
@@ -214,21 +235,13 @@ def _sets(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, wanted, seen = WordIndex(), shared.value, set()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                shingles = shingle_set(text, words, index)
-                node = node_of(shingles)
-                place = node % _FILTER_BITS
-                if wanted[place >> 3] >> (place & 7) & 1 and node not in seen:
-                    seen.add(node)
-                    rows.append((node, shingles.tobytes()))
-            if len(seen) > 1_000_000:
-                seen.clear()
-            yield pd.DataFrame(rows, columns=["node", "shingles"])
-
-    found = docs.select("text").mapInPandas(run, "node long, shingles binary")
+            place = batch["text_key"].to_numpy(np.int64) % _FILTER_BITS
+            hits = batch["text"][(shared.value[place >> 3] >> (place & 7) & 1).astype(bool)]
+            sets = [shingle_set(text, words) for text in hits]
+            yield pd.DataFrame({"node": [node_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+
+    found = docs.select(text_key("text").alias("text_key"), "text").mapInPandas(run, "node long, shingles binary")
     return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
@@ -264,7 +277,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _near_copies(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame | None:
+def _near_copies(docs: DataFrame, described: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame | None:
     """The components of similar, unequal sets: (node, component); None if there are none."""
     entries = stage(_entries(docs, words, percent, frequent), "shingle-index")
     first = F.min(F.struct("node", "size")).alias("hub")
@@ -272,7 +285,8 @@ def _near_copies(docs: DataFrame, words: int, percent: int, frequent: tuple[np.n
     open_entries = stage(entries.join(hubs.select("entry", "hub"), "entry").distinct(), "shingle-candidates")
     if open_entries.isEmpty():
         return None
-    sets = stage(_sets(docs, words, open_entries.select("node")), "shingle-sets")
+    # One text stands for all with the same set.
+    nodes = described.groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "parity")], F.min("text_key").alias("text_key"))
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     links = components = None
     while True:
@@ -282,13 +296,16 @@ def _near_copies(docs: DataFrame, words: int, percent: int, frequent: tuple[np.n
         rest = open_entries.filter("node != hub.node").drop("hub")
         if components is not None:
             # Small entries are finished at once: all their pairs across components.
-            small = rest.join(rest.groupBy("entry").count().filter(F.col("count") <= FREQUENT_FROM).select("entry"), "entry")
+            small = rest.join(rest.groupBy("entry").count().filter(F.col("count") <= PAIRED_UP_TO).select("entry"), "entry")
             a, b = small.alias("a"), small.alias("b")
             across = a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")))
             across = across.filter(near(F.col("a.size"), F.col("b.size"))).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
             pairs = pairs.unionByName(across)
             rest = rest.join(small.select("entry").distinct(), "entry", "left_anti").drop("component")
-        found = stage(_similar(pairs.distinct(), sets, percent), "shingle-links")
+        pairs = stage(_possible(pairs.distinct(), nodes, percent), "shingle-pairs")
+        either = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = _sets(docs, words, nodes.join(either, "node", "left_semi"))
+        found = stage(_similar(pairs, sets, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
         # What is left: entries whose nodes are still in different components.
@@ -314,7 +331,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows = described.filter("node is not null").select(
         "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node")
     )
-    near = _near_copies(docs, words, percent, frequent)
+    near = _near_copies(docs, described.filter("size > 0"), words, percent, frequent)
     if near is None:
         rows = rows.withColumn("component", F.col("node"))
     else:
