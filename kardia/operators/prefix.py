@@ -20,6 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kardia.session import cut_lineage
+
+# Up to so many groups, their bucket bounds are sent to every task.
+FEW_GROUPS = 1000
+
 
 def _bucket_of(value: Column, bounds: Column) -> Column:
     return F.size(F.filter(bounds, lambda b: b < value))
@@ -58,7 +63,10 @@ def running_totals(
     elif buckets > 1:
         qs = [i / buckets for i in range(1, buckets)]
         bounds = data.groupBy(*g).agg(F.percentile_approx("_key", qs, accuracy).alias("_bounds"))
-        data = data.join(bounds, g, "inner")
+        # The quantiles are approximate and may differ between two computations, so they are
+        # kept: rows and offsets must be cut at the same places.  One row per group, few groups.
+        bounds = cut_lineage(bounds)
+        data = data.join(F.broadcast(bounds) if bounds.count() <= FEW_GROUPS else bounds, g, "inner")
         data = data.withColumn("_bucket", _bucket_of(F.col("_key"), F.col("_bounds"))).drop("_bounds")
     else:
         data = data.withColumn("_bucket", F.lit(0))

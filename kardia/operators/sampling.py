@@ -20,6 +20,7 @@ from kardia.operators.prefix import running_totals
 HASH_BITS = 60
 # Aim for about this many rows per bucket when ranking by a uniform hash.
 ROWS_PER_BUCKET = 1 << 20
+MOST_CLASSES = 1000
 
 
 def hash_bits_for(n: int) -> int:
@@ -29,7 +30,9 @@ def hash_bits_for(n: int) -> int:
 
 def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
     """Rows per class (one small aggregation; a handful of rows reach the driver)."""
-    rows = df.groupBy(label).count().limit(1000).collect()
+    rows = df.groupBy(label).count().limit(MOST_CLASSES + 1).collect()
+    if len(rows) > MOST_CLASSES:
+        raise ValueError(f"column {label} has more than {MOST_CLASSES} classes")
     return {int(r[label]): int(r["count"]) for r in rows}
 
 
@@ -133,15 +136,15 @@ def draw_with_replacement(
     """Exactly ``n`` uniform draws with replacement per class, numbered ``draw_no``.
 
     Rows of a class are numbered by ``id_col``; draw ``i`` takes position
-    ``h(tag, seed, label, i) mod class_size``.  The draws (a table of the requested
-    size) are broadcast into the ranked class; repeats stay separate rows.
+    ``h(tag, seed, label, i) mod class_size``.  The draws are joined
+    to the ranked class on (label, position); repeats stay separate rows.
     """
     spark = df.sparkSession
     counts = class_counts(df, label)
     want = n if isinstance(n, dict) else {c: n for c in counts}
     draws = draws_table(spark, counts, want, tag, seed)
     ranked = rank_by_key(df.withColumnRenamed(label, "label"), ["label"], id_col, max(counts.values()))
-    picked = ranked.join(F.broadcast(draws), (ranked["label"] == draws["label"]) & (ranked["seq"] == draws["pos"]), "inner")
+    picked = ranked.join(draws, (ranked["label"] == draws["label"]) & (ranked["seq"] == draws["pos"]), "inner")
     return picked.drop(draws["label"]).drop("seq", "pos")
 
 

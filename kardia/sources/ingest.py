@@ -55,10 +55,8 @@ class BatchIngest:
     def run(self, lines: DataFrame, max_batches: int | None = None) -> list[int]:
         """Ingest the next ``max_batches`` unlogged batches (all when None); return their ids."""
         log = self.done_batches()
-        last = None
-        if log is not None:
-            last = log.agg(F.max("batch_id")).first()[0]
-        pending = lines if last is None else lines.where(F.col("batch_id") > F.lit(last))
+        # Batches are compared with the log itself: one with a lower id may arrive late.
+        pending = lines if log is None else lines.join(log.select("batch_id").distinct(), "batch_id", "left_anti")
         ids = pending.select("batch_id").distinct().orderBy("batch_id")
         if max_batches is not None:
             ids = ids.limit(max_batches)
@@ -66,7 +64,7 @@ class BatchIngest:
         if not todo:
             return []
         lo, hi = todo[0], todo[-1]
-        chunk = lines.where(F.col("batch_id").between(lo, hi))
+        chunk = pending.where(F.col("batch_id").between(lo, hi))
         # First deliveries: files already seen in earlier runs, then files of this chunk.
         seen = self._table("files")
         mine = chunk.groupBy("file_name").agg(F.min("batch_id").alias("first_batch_id"))

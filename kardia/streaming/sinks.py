@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
         reader = reader.schema(schema + ", batch bigint")
     try:
         return reader.parquet(root)
-    except Exception:
-        if schema:
+    except AnalysisException as error:
+        if schema and error.getCondition() == "PATH_NOT_FOUND":  # nothing written yet
             return spark.createDataFrame([], schema + ", batch bigint")
         raise
 
