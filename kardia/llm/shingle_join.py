@@ -12,9 +12,11 @@ nothing but frequent ones.  So the index holds
 
 Which shingles count as frequent changes how much is compared, never what is found.
 
-Equal sets are one node.  In each index entry the nodes are first compared with the
-smallest one, which is enough to join large groups of near copies; only nodes that are
-then still in different components are compared with each other.
+Equal sets are one node.  In each index entry the nodes are first compared with the one
+that has the fewest rare shingles, which is enough to join most of a large group of near
+copies.  Nodes of an entry that are then still in different components are compared with
+each other in blocks of bounded size, by short bit strings; only pairs that these do not
+rule out become rows, and have their sets compared.
 """
 
 from __future__ import annotations
@@ -34,9 +36,8 @@ from kardia.llm.words import mix, word_hashes
 # Shingles are counted in runs of so many; one that stands in a single set of a run is rare.
 COUNTED_TOGETHER = 2_000_000
 FREQUENT_FROM, MOST_FREQUENT = 64, 1_000_000
-# Entries of rare shingles are about as small as FREQUENT_FROM; up to this size, what is left of
-# one after the first comparison is paired up, and larger ones go on node by node.
-PAIRED_UP_TO = 256
+# Nodes of a large index entry are compared in blocks of about so many.
+BLOCK = 4096
 # A node that many others are compared with is copied once for each so many of them.
 COMPARED_TOGETHER = 500
 # Size of the table that marks the texts whose sets are needed, and of Spark's bitmaps.
@@ -171,14 +172,14 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The index: (entry, node, size)."""
+    """The index: (entry, node, size, rare), with how many of the node's shingles are rare."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = set()
         known, levels = shared.value
         for batch in batches:
-            entries, owners, sizes = [np.empty(0, np.uint64)], [], []
+            entries, owners, sizes, rare = [np.empty(0, np.uint64)], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
                 node = node_of(shingles)
@@ -192,6 +193,7 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
                 entries.append(index_entries(shingles, level, percent))
                 owners.append(node)
                 sizes.append(len(shingles))
+                rare.append(np.count_nonzero(level == 0))
             if len(nodes) > 1_000_000:
                 nodes.clear()
             each = [len(e) for e in entries[1:]]
@@ -199,9 +201,10 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
                 "entry": np.concatenate(entries).view(np.int64),
                 "node": np.repeat(np.array(owners, np.int64), each),
                 "size": np.repeat(np.array(sizes, np.int64), each),
+                "rare": np.repeat(np.array(rare, np.int64), each),
             })
 
-    return docs.select("text").mapInPandas(run, "entry long, node long, size int")
+    return docs.select("text").mapInPandas(run, "entry long, node long, size int, rare int")
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -277,43 +280,111 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _close(left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which bit strings (rows of 64-bit words) differ in at most ``most`` places.
+
+    Folded to a quarter, strings differ in no more places than in full, so the full length
+    is only compared where the folded one leaves it open.
+    """
+    short = [np.bitwise_xor.reduce(x.reshape(len(x), 4, -1), axis=1) for x in (left, right)]
+    close = np.bitwise_count(short[0][:, None] ^ short[1][None]).sum(axis=2, dtype=np.int32) <= most
+    a, b = np.nonzero(close)
+    for start in range(0, len(a), 1 << 16):
+        i, j = a[start : start + (1 << 16)], b[start : start + (1 << 16)]
+        close[i, j] = np.bitwise_count(left[i] ^ right[j]).sum(axis=1, dtype=np.int32) <= most[i, j]
+    return close
+
+
+def _block_pairs(block: pd.DataFrame, percent: int, first_only: bool) -> Iterator[np.ndarray]:
+    """Pairs of nodes from the two sides of a block that may be similar, as rows (a, b)."""
+    node, component, size = (block[c].to_numpy(np.int64) for c in ("node", "component", "size"))
+    parity = np.frombuffer(b"".join(block["parity"]), np.uint64).reshape(len(block), -1)
+    one, other = (np.flatnonzero(block[c].to_numpy(bool)) for c in ("one", "other"))
+    for start in range(0, len(one), 64):
+        if not len(other):
+            break
+        some = one[start : start + 64]
+        most = (size[some][:, None] + size[other][None]) * (100 - percent) // (100 + percent)
+        close = _close(parity[some], parity[other], most) & (component[some][:, None] != component[other][None])
+        if first_only:
+            left = np.flatnonzero(close.any(axis=0))
+            yield np.column_stack([node[some][close[:, left].argmax(axis=0)], node[other][left]])
+            other = np.delete(other, left)
+        else:
+            i, j = np.nonzero(close)
+            yield np.column_stack([node[some][i], node[other][j]])
+
+
+def _across(open_entries: DataFrame, nodes: DataFrame, percent: int, first_only: bool) -> DataFrame:
+    """Pairs (a, b) of nodes that share an entry (entry, node, size, component), are in different
+    components and may be similar; with ``first_only``, one pair for each node and block.
+
+    An entry of many nodes is cut into blocks by hash, and every two of its blocks meet in a task.
+    """
+    blocks = open_entries.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    rows = open_entries.join(blocks, "entry").withColumn("own", own).join(nodes.select("node", "parity"), "node")
+    rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select(
+        "entry", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
+        "node", "component", "size", "parity", (F.col("own") <= F.col("met")).alias("one"), (F.col("own") >= F.col("met")).alias("other"),
+    )
+    key = ["entry", "low", "high"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def whole_blocks() -> Iterator[pd.DataFrame]:
+            held = []
+            for batch in batches:
+                keys = batch[key].to_numpy(np.int64)
+                cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+                for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                    if held and (held[-1][key].iloc[0] != batch[key].iloc[start]).any():
+                        yield pd.concat(held)
+                        held = []
+                    held.append(batch.iloc[start:end])
+            if held:
+                yield pd.concat(held)
+
+        for block in whole_blocks():
+            for pairs in _block_pairs(block, percent, first_only):
+                yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    return rows.repartition(*key).sortWithinPartitions(*key, "node").mapInPandas(run, "a long, b long").distinct()
+
+
 def _near_copies(docs: DataFrame, described: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame | None:
     """The components of similar, unequal sets: (node, component); None if there are none."""
     entries = stage(_entries(docs, words, percent, frequent), "shingle-index")
-    first = F.min(F.struct("node", "size")).alias("hub")
-    hubs = entries.groupBy("entry").agg(first, F.max("node").alias("last")).filter("hub.node != last")
-    open_entries = stage(entries.join(hubs.select("entry", "hub"), "entry").distinct(), "shingle-candidates")
-    if open_entries.isEmpty():
+    hubs = entries.groupBy("entry").agg(
+        F.min(F.struct("rare", "node", "size")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high")
+    )
+    hubs = hubs.filter("low != high").select("entry", "hub")
+    shared = stage(entries.drop("rare").join(hubs, "entry").filter("node != hub.node").distinct(), "shingle-candidates")
+    if shared.isEmpty():
         return None
     # One text stands for all with the same set.
     nodes = described.groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "parity")], F.min("text_key").alias("text_key"))
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    links = components = None
-    while True:
-        # Every node against the smallest of its entry, which then has no more to find there.
-        pairs = open_entries.filter((F.col("node") != F.col("hub.node")) & near(F.col("size"), F.col("hub.size")))
-        pairs = pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        rest = open_entries.filter("node != hub.node").drop("hub")
-        if components is not None:
-            # Small entries are finished at once: all their pairs across components.
-            small = rest.join(rest.groupBy("entry").count().filter(F.col("count") <= PAIRED_UP_TO).select("entry"), "entry")
-            a, b = small.alias("a"), small.alias("b")
-            across = a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")))
-            across = across.filter(near(F.col("a.size"), F.col("b.size"))).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-            pairs = pairs.unionByName(across)
-            rest = rest.join(small.select("entry").distinct(), "entry", "left_anti").drop("component")
-        pairs = stage(_possible(pairs.distinct(), nodes, percent), "shingle-pairs")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        pairs = stage(pairs, "shingle-pairs")
         either = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = _sets(docs, words, nodes.join(either, "node", "left_semi"))
-        found = stage(_similar(pairs, sets, percent), "shingle-links")
-        links = found if links is None else links.unionByName(found)
+        return stage(_similar(pairs, sets, percent), "shingle-links")
+
+    near = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
+    pairs = shared.filter(near).select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
+    links = links_among(_possible(pairs.distinct(), nodes, percent))
+    # One possible partner for each node joins most groups that the hubs are not part of, so that
+    # few pairs are left when all are taken.
+    for first_only in (True, False):
         components = connected_components(links)
-        # What is left: entries whose nodes are still in different components.
-        rest = rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = rest.groupBy("entry").agg(first, F.min("component").alias("low"), F.max("component").alias("high"))
-        open_entries = stage(rest.join(mixed.filter("low != high").select("entry", "hub"), "entry"), "shingle-candidates")
-        if open_entries.isEmpty():
+        rest = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = rest.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        rest = stage(rest.join(mixed.filter("low != high").select("entry"), "entry").drop("hub"), "shingle-candidates")
+        if rest.isEmpty():
             return components
+        links = links.unionByName(links_among(_across(rest, nodes, percent, first_only)))
+    return connected_components(links)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -33,7 +33,10 @@ def direct(rows, words, percent):
 def texts(seed):
     """Made-up documents: copies with a few words changed, in chains, with shared passages."""
     draw = random.Random(seed)
-    word = lambda: f"w{draw.randrange(3000)}"
+
+    def word():
+        return f"w{draw.randrange(3000)}"
+
     passage = [word() for _ in range(60)]
     out = []
     for size in (3, 5, 7, 9, 14, 25, 60, 150, 400):
@@ -49,10 +52,11 @@ def texts(seed):
     return out
 
 
-@pytest.mark.parametrize("frequent", [64, 2])
-def test_equals_comparing_every_pair(spark, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "block"), [(64, 4096), (2, 4)])
+def test_equals_comparing_every_pair(spark, monkeypatch, frequent, block):
     # With 2, nearly all shingles of copies count as frequent and are indexed in combinations.
     monkeypatch.setattr(shingle_join, "FREQUENT_FROM", frequent)
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     made = texts(frequent)
     docs = documents(spark, made).coalesce(1)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 4, 85).collect()}
@@ -60,6 +64,22 @@ def test_equals_comparing_every_pair(spark, monkeypatch, frequent):
     assert len({c for _, c in found.values()}) < len(found) * 0.8
 
 
+def test_a_large_group_around_one_text_equals_comparing_every_pair(spark, monkeypatch):
+    # Made-up variants of one text, most of them just too different from each other.
+    monkeypatch.setattr(shingle_join, "BLOCK", 30)
+    draw = random.Random(5)
+    base = [f"b{i}" for i in range(150)]
+    made = []
+    for i in range(150):
+        text = list(base)
+        for place in draw.sample(range(150), draw.choice([1, 2, 3, 3, 4, 5])):
+            text[place] = f"v{i % 75}-{place}"
+        made.append(" ".join(text))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, made), 4, 85).collect()}
+    assert found == direct(enumerate(made, 1), 4, 85)
+    assert 10 < len({c for _, c in found.values()}) < 140
+
+
 def test_every_similar_pair_shares_an_index_entry():
     import numpy as np
 
@@ -72,8 +92,8 @@ def test_every_similar_pair_shares_an_index_entry():
         more = draw.integers(0, 1 << 63, spare).astype(np.uint64)
         a, b = (np.unique(np.concatenate([common, x])) for x in (more[:cut], more[cut:]))
         share = draw.choice([0.0, 0.05, 0.5, 1.0])
-        level = lambda x: ((x >> np.uint64(7)) % np.uint64(1000) < share * 1000).astype(np.int8)  # noqa: B023, E731
-        entries = [set(shingle_join.index_entries(x, level(x), 85).tolist()) for x in (a, b)]
+        levels = [((x >> np.uint64(7)) % np.uint64(1000) < share * 1000).astype(np.int8) for x in (a, b)]
+        entries = [set(shingle_join.index_entries(x, level, 85).tolist()) for x, level in zip((a, b), levels, strict=True)]
         assert entries[0] & entries[1]
 
 
