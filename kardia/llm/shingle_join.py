@@ -38,6 +38,8 @@ COUNTED_TOGETHER = 2_000_000
 FREQUENT_FROM, MOST_FREQUENT = 64, 1_000_000
 # Nodes of a large index entry are compared in blocks of about so many.
 BLOCK = 4096
+# Up to so many shared index entries are sent to every task, instead of shuffling the index.
+FEW_ENTRIES = 1_000_000
 # A node that many others are compared with is copied once for each so many of them.
 COMPARED_TOGETHER = 500
 # Size of the table that marks the texts whose sets are needed, and of Spark's bitmaps.
@@ -280,39 +282,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _close(left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Which bit strings (rows of 64-bit words) differ in at most ``most`` places.
+def _block_pairs(block: dict[str, np.ndarray], percent: int, first_only: bool) -> Iterator[np.ndarray]:
+    """Pairs of nodes from the two sides of a block that may be similar, as rows (a, b).
 
-    Folded to a quarter, strings differ in no more places than in full, so the full length
-    is only compared where the folded one leaves it open.
+    Folded to a quarter, two bit strings differ in no more places than in full, so the full
+    length is only compared where the folded one leaves it open.
     """
-    short = [np.bitwise_xor.reduce(x.reshape(len(x), 4, -1), axis=1) for x in (left, right)]
-    close = np.bitwise_count(short[0][:, None] ^ short[1][None]).sum(axis=2, dtype=np.int32) <= most
-    a, b = np.nonzero(close)
-    for start in range(0, len(a), 1 << 16):
-        i, j = a[start : start + (1 << 16)], b[start : start + (1 << 16)]
-        close[i, j] = np.bitwise_count(left[i] ^ right[j]).sum(axis=1, dtype=np.int32) <= most[i, j]
-    return close
-
-
-def _block_pairs(block: pd.DataFrame, percent: int, first_only: bool) -> Iterator[np.ndarray]:
-    """Pairs of nodes from the two sides of a block that may be similar, as rows (a, b)."""
-    node, component, size = (block[c].to_numpy(np.int64) for c in ("node", "component", "size"))
-    parity = np.frombuffer(b"".join(block["parity"]), np.uint64).reshape(len(block), -1)
-    one, other = (np.flatnonzero(block[c].to_numpy(bool)) for c in ("one", "other"))
+    node, component, size = block["node"], block["component"], block["size"].astype(np.int64)
+    parity = np.frombuffer(b"".join(block["parity"]), np.uint64).reshape(len(node), -1)
+    folded = np.ascontiguousarray(np.bitwise_xor.reduce(parity.reshape(len(node), 4, -1), axis=1).T)
+    one, other = np.flatnonzero(block["one"]), np.flatnonzero(block["other"])
     for start in range(0, len(one), 64):
-        if not len(other):
-            break
         some = one[start : start + 64]
-        most = (size[some][:, None] + size[other][None]) * (100 - percent) // (100 + percent)
-        close = _close(parity[some], parity[other], most) & (component[some][:, None] != component[other][None])
+        places = np.zeros((len(some), len(other)), np.uint16)
+        for word in folded:
+            places += np.bitwise_count(word[some][:, None] ^ word[other])
+        most = (size[some][:, None] + size[other]) * (100 - percent) // (100 + percent)
+        i, j = np.nonzero((places <= most) & (component[some][:, None] != component[other]))
+        kept = [np.empty(0, bool)]
+        for k in range(0, len(i), 1 << 16):
+            x, y = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
+            kept.append(np.bitwise_count(parity[some[x]] ^ parity[other[y]]).sum(axis=1, dtype=np.int64) <= most[x, y])
+        kept = np.concatenate(kept)
+        i, j = i[kept], j[kept]
         if first_only:
-            left = np.flatnonzero(close.any(axis=0))
-            yield np.column_stack([node[some][close[:, left].argmax(axis=0)], node[other][left]])
-            other = np.delete(other, left)
+            found, at = np.unique(j, return_index=True)  # the first of each, as i ascends
+            yield np.column_stack([node[some[i[at]]], node[other[found]]])
+            other = np.delete(other, found)
         else:
-            i, j = np.nonzero(close)
-            yield np.column_stack([node[some][i], node[other][j]])
+            yield np.column_stack([node[some[i]], node[other[j]]])
 
 
 def _across(open_entries: DataFrame, nodes: DataFrame, percent: int, first_only: bool) -> DataFrame:
@@ -331,23 +329,33 @@ def _across(open_entries: DataFrame, nodes: DataFrame, percent: int, first_only:
     )
     key = ["entry", "low", "high"]
 
+    def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+        held, last = [], None
+        for batch in batches:
+            keys = batch[key].to_numpy(np.int64)
+            columns = {c: batch[c].to_numpy() for c in batch.columns if c not in key}
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                if held and last != tuple(keys[start]):
+                    yield {c: np.concatenate([x[c] for x in held]) for c in held[0]}
+                    held = []
+                last = tuple(keys[start])
+                held.append({c: x[start:end] for c, x in columns.items()})
+        if held:
+            yield {c: np.concatenate([x[c] for x in held]) for c in held[0]}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def whole_blocks() -> Iterator[pd.DataFrame]:
-            held = []
-            for batch in batches:
-                keys = batch[key].to_numpy(np.int64)
-                cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-                for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-                    if held and (held[-1][key].iloc[0] != batch[key].iloc[start]).any():
-                        yield pd.concat(held)
-                        held = []
-                    held.append(batch.iloc[start:end])
-            if held:
-                yield pd.concat(held)
-
-        for block in whole_blocks():
+        found, count = [np.empty((0, 2), np.int64)], 0
+        for block in whole_blocks(batches):
+            if (block["component"] == block["component"][0]).all():
+                continue
             for pairs in _block_pairs(block, percent, first_only):
-                yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+                found.append(np.sort(pairs, axis=1))
+                count += len(pairs)
+                if count > 100_000:
+                    yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                    found, count = found[:1], 0
+        yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return rows.repartition(*key).sortWithinPartitions(*key, "node").mapInPandas(run, "a long, b long").distinct()
 
@@ -358,7 +366,9 @@ def _near_copies(docs: DataFrame, described: DataFrame, words: int, percent: int
     hubs = entries.groupBy("entry").agg(
         F.min(F.struct("rare", "node", "size")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high")
     )
-    hubs = hubs.filter("low != high").select("entry", "hub")
+    hubs = stage(hubs.filter("low != high").select("entry", "hub"), "shingle-hubs")
+    if hubs.count() <= FEW_ENTRIES:
+        hubs = F.broadcast(hubs)
     shared = stage(entries.drop("rare").join(hubs, "entry").filter("node != hub.node").distinct(), "shingle-candidates")
     if shared.isEmpty():
         return None
