@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kardia.llm.staging import stage, start_python
@@ -144,7 +144,10 @@ def train_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     start_python(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     vocabulary = stage(count_words(docs), "word-counts")
-    most = lambda n: _sorted_hashes(vocabulary.orderBy(F.desc("times"), "word").limit(n).select("word", "times").toPandas())
+
+    def most(n: int) -> tuple[np.ndarray, np.ndarray]:
+        return _sorted_hashes(vocabulary.orderBy(F.desc("times"), "word").limit(n).select("word", "times").toPandas())
+
     top, top_times = most(TOP_WORDS)
     held, counts = most(HELD_WORDS)
     others = vocabulary.filter(~F.col("word").isin(top.view(np.int64).tolist()))
@@ -234,7 +237,10 @@ def score_texts(docs: DataFrame, model: Model, vocabulary: DataFrame) -> DataFra
         F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).alias("base"),
         F.sum(F.col("n") * F.coalesce(F.log10("count"), unseen)).alias("score"),
     )
-    both = lambda name: F.col(f"__s.{name}") + F.coalesce(counted[name], F.lit(0))
+
+    def both(name: str) -> Column:
+        return F.col(f"__s.{name}") + F.coalesce(counted[name], F.lit(0))
+
     return scored.join(counted, "__row", "left").select(
         *[scored[c] for c in others], "__s.n_tokens", both("known").cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), both("base").alias("base_score"), both("score").alias("score"),

@@ -88,7 +88,10 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     weights = np.zeros(good.shape[1])
     weights[0] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+    def sigmoid(z: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
     for step in range(1, steps + 1):
         p, q = sigmoid(good @ weights), sigmoid(mixed @ weights)
         as_good = prior * (good.T @ (p - 1)) / len(good)
@@ -125,7 +128,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     start_python(docs.sparkSession)
     marks = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
     good, total = marks.agg(F.sum((F.col("quality") == 1).cast("long")), F.count("*")).first()
-    chosen = lambda ids: ids.orderBy(F.xxhash64("doc_id", F.lit("fit")), "doc_id").limit(fit_rows)
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        return ids.orderBy(F.xxhash64("doc_id", F.lit("fit")), "doc_id").limit(fit_rows)
+
     others = docs.filter("doc_id is not null").select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
     trusted = _features(docs.join(F.broadcast(chosen(marks.filter("quality = 1").select("doc_id"))), "doc_id", "left_semi"))
     mixed = _features(docs.join(F.broadcast(chosen(others)), "doc_id", "left_semi"))

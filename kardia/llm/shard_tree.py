@@ -79,7 +79,10 @@ def assign_shard(df: DataFrame, key: str, topology: list[Shard], into: str) -> D
         raise ValueError("the topology has no shard with a weight above 0")
     regions = {r: list(g) for r, g in groupby(live, key=lambda s: s.region)}
     racks = {r: {k: list(g) for k, g in groupby(members, key=lambda s: s.rack)} for r, members in regions.items()}
-    total = lambda members: sum(s.weight for s in members)
+
+    def total(members):
+        return sum(s.weight for s in members)
+
     region, rack = f"__{into}_region", f"__{into}_rack"
     key_col = F.col(key)
     return (

@@ -42,6 +42,9 @@ def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     found = remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "lines_removed"]
-    as_text = lambda rows: sorted(str((r.doc_id, r.text)) for r in rows)
+
+    def as_text(rows):
+        return sorted(str((r.doc_id, r.text)) for r in rows)
+
     assert as_text(found.collect()) == as_text(docs.collect())  # single lines repeat no window
     assert remove_repeated_lines(documents(spark, [])).count() == 0

@@ -67,7 +67,10 @@ def test_documents_come_back_whole(spark, make):
         total = len(data) // 4
         cuts = [0, *range((total - 1) % 256 + 1, total + 1, 256)]
         expected += [(doc_id, i, a, b - a, zlib.crc32(data[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-    key = lambda r: tuple(map(str, r))
+
+    def key(r):
+        return tuple(map(str, r))
+
     assert sorted([tuple(r)[:5] for r in rows], key=key) == sorted(expected, key=key)
     sequences = defaultdict(list)
     for r in rows:
