@@ -22,7 +22,8 @@ def test_odd_rows_pass_through_every_stage(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = odd_documents(spark)
     assert ids(stages.drop_exact_copies(spark, docs, data)) == ["-5", "10", "10", "11", "9", "None"]
-    assert ids(stages.drop_near_copies(spark, docs, data)) == ["-5", "10", "11", "7", "8", "9", "None", "None"]
+    # Two different texts have the id 10, and both stay.
+    assert ids(stages.drop_near_copies(spark, docs, data)) == ["-5", "10", "10", "11", "7", "8", "9", "None", "None"]
     assert ids(stages.drop_benchmark_passages(spark, docs, data)) == ids(docs)
     for stage in (stages.keep_good_texts, stages.drop_benchmark_passages, stages.drop_exact_copies):
         out = stage(spark, docs.limit(0), data)
