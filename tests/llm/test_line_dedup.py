@@ -1,5 +1,6 @@
+from kardia.llm import line_dedup
 from kardia.llm.line_dedup import remove_repeated_lines
-from tests.llm.helpers import documents, odd_documents
+from tests.llm.helpers import documents, odd_documents, sentences
 
 
 def cleaned(df):
@@ -46,5 +47,29 @@ def test_odd_rows_and_empty_table(spark):
     def as_text(rows):
         return sorted(str((r.doc_id, r.text)) for r in rows)
 
-    assert as_text(found.collect()) == as_text(docs.collect())  # single lines repeat no window
+    # Documents 11 and 12 are the same long line of 977 words over and over; nothing else is repeated.
+    long = {r.doc_id: r.text for r in found.filter("doc_id in (11, 12)").collect()}
+    assert long[11].startswith(" ".join(f"word{i}" for i in range(977))) and len(long[11].split()) < 1100
+    assert long[12] == ""
+    others = "doc_id is null or doc_id not in (11, 12)"
+    assert as_text(found.filter(others).collect()) == as_text(docs.filter(others).collect())
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_passages_inside_long_lines_and_whole_short_documents_go(spark):
+    own, passage, other = (" ".join(sentences(seed, 3)) for seed in (1, 2, 3))
+    short = "A made-up notice of one line."
+    texts = [f"{own} {passage} {other}", passage, f"{other[:300]} new words {passage}\nlast line", short, short, "Yes", "Yes"]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found[1] == texts[0]
+    assert len(found[2]) < len(passage) / 3  # only its edges can be cut differently
+    assert "new words" in found[3] and found[3].endswith("\nlast line") and len(found[3]) < len(texts[2]) / 2
+    assert [found[i] for i in (4, 5, 6, 7)] == [short, "", "Yes", "Yes"]
+
+
+def test_long_lines_are_cut_alike_in_segments_and_other_scripts(monkeypatch):
+    text = " ".join(sentences(4, 50)) + "".join(chr(0x4E00 + i * i % 5000) for i in range(2000))
+    cuts = line_dedup._cuts(text).tolist()
+    assert len([c for c in cuts if c > len(text) - 2000]) > 15
+    monkeypatch.setattr(line_dedup, "_SEGMENT", 100)
+    assert line_dedup._cuts(text).tolist() == cuts
