@@ -81,16 +81,20 @@ def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, features: np
 
 
 def train_step(weights: np.ndarray, met: np.ndarray, prior: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One stochastic gradient step on a batch, in place.
+    """One gradient step on a batch, in place, by the sum over all tokens of each feature.
 
-    A feature that occurs several times in the batch moves by one of its tokens.  ``met``
-    counts how often each feature was seen; its steps shrink with that.
+    ``met`` counts how often each feature was seen; its steps shrink with that.
     """
     slope = np.exp(class_log_probabilities(weights, prior, features))
     slope[np.arange(len(classes)), classes] -= 1
     for row in features:
-        met += np.bincount(row, minlength=len(met))
-        weights[row] -= slope * (rate / np.sqrt(met[row])).astype(np.float32)[:, None]
+        order = np.argsort(row, kind="stable")
+        ordered = row[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        used, times = ordered[first], np.diff(first, append=len(row))
+        met[used] += times
+        scale = (rate / np.sqrt(met[used] * times)).astype(np.float32)
+        weights[used] -= np.add.reduceat(slope[order], first, axis=0) * scale[:, None]
 
 
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kardia.llm import language_model
-from kardia.llm.language_model import class_log_probabilities, score_texts, train_language_model
+from kardia.llm.language_model import class_log_probabilities, score_texts, train_language_model, train_step
 from tests.llm.helpers import documents, odd_documents
 
 
@@ -49,3 +49,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert score_texts(documents(spark, []), model, vocabulary).count() == 0
     model, vocabulary = train_language_model(documents(spark, []))
     assert all(r.n_known == 0 and r.score <= 0 for r in score_texts(docs, model, vocabulary).collect())
+
+
+def test_a_step_sums_the_gradients_of_all_tokens_of_a_feature():
+    draw = np.random.default_rng(3)
+    features, classes = draw.integers(0, 5, (1, 200)).repeat(3, axis=0) + [[0], [5], [10]], draw.integers(0, 4, 200)
+    prior = np.log(np.full(4, 0.25, np.float32))
+    weights, met = np.zeros((15, 4), np.float32), np.zeros(15, np.int64)
+    train_step(weights, met, prior, features, classes, 0.5)
+    for feature in range(15):
+        own = classes[(features == feature).any(axis=0)]
+        assert met[feature] == len(own)
+        expected = (np.bincount(own, minlength=4) - len(own) / 4) * 0.5 / len(own)
+        assert weights[feature] == pytest.approx(expected, abs=1e-5)
