@@ -75,6 +75,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def only_equal(size: int, percent: int) -> bool:
+    """Whether a set of ``size`` is too small to be similar to one with a shingle more."""
+    return 100 * size < percent * (size + 1)
+
+
 def size_class(size: int, percent: int) -> tuple[int, int]:
     """The class of a set size and the largest size in it.  Similar sets are in the same
     class or in neighbouring ones."""
@@ -185,8 +190,8 @@ def _entries(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarr
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
                 node = node_of(shingles)
-                if len(shingles) < 6 or node in nodes:
-                    continue  # of under six shingles, only equal sets are similar
+                if only_equal(len(shingles), percent) or node in nodes:
+                    continue
                 nodes.add(node)
                 level = np.zeros(len(shingles), np.int8)
                 if len(known):

@@ -52,15 +52,19 @@ def texts(seed):
     return out
 
 
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
 @pytest.mark.parametrize(("frequent", "block"), [(64, 4096), (2, 4)])
-def test_equals_comparing_every_pair(spark, monkeypatch, frequent, block):
+def test_equals_comparing_every_pair(spark, monkeypatch, frequent, block, words, percent):
     # With 2, nearly all shingles of copies count as frequent and are indexed in combinations.
     monkeypatch.setattr(shingle_join, "FREQUENT_FROM", frequent)
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     made = texts(frequent)
+    for size in (7, 8, 9, 10):  # made-up short texts, each with a copy that has one word more
+        text = " ".join(f"s{size}-{i}" for i in range(size))
+        made += [text, f"{text} more"]
     docs = documents(spark, made).coalesce(1)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 4, 85).collect()}
-    assert found == direct(enumerate(made, 1), 4, 85)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, words, percent).collect()}
+    assert found == direct(enumerate(made, 1), words, percent)
     assert len({c for _, c in found.values()}) < len(found) * 0.8
 
 
@@ -80,20 +84,22 @@ def test_a_large_group_around_one_text_equals_comparing_every_pair(spark, monkey
     assert 10 < len({c for _, c in found.values()}) < 140
 
 
-def test_every_similar_pair_shares_an_index_entry():
+@pytest.mark.parametrize(("percent", "smallest"), [(85, 6), (80, 4)])
+def test_every_similar_pair_shares_an_index_entry(percent, smallest):
     import numpy as np
 
+    assert shingle_join.only_equal(smallest - 1, percent) and not shingle_join.only_equal(smallest, percent)
     draw = np.random.default_rng(1)
     for _ in range(2000):
-        size = int(draw.integers(6, 300))
+        size = int(draw.integers(smallest, 300))
         common = draw.integers(0, 1 << 63, size).astype(np.uint64)
-        spare = int(size * 15 / 85)
+        spare = size * (100 - percent) // percent
         cut = int(draw.integers(0, spare + 1))
         more = draw.integers(0, 1 << 63, spare).astype(np.uint64)
         a, b = (np.unique(np.concatenate([common, x])) for x in (more[:cut], more[cut:]))
         share = draw.choice([0.0, 0.05, 0.5, 1.0])
         levels = [((x >> np.uint64(7)) % np.uint64(1000) < share * 1000).astype(np.int8) for x in (a, b)]
-        entries = [set(shingle_join.index_entries(x, level, 85).tolist()) for x, level in zip((a, b), levels, strict=True)]
+        entries = [set(shingle_join.index_entries(x, level, percent).tolist()) for x, level in zip((a, b), levels, strict=True)]
         assert entries[0] & entries[1]
 
 
