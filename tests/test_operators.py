@@ -206,3 +206,12 @@ def test_permutation_keeps_values_and_zero_weight_scores_zero(spark):
         assert vals == sorted(tuple(x[2]) for x in rows)
     imp = {r["feature"]: r["importance"] for r in explain.linear_permutation_importance(df, "response_id", ["a", "b"], [0.0, 1.0], -1.0).collect()}
     assert imp["a"] == 0.0
+
+
+def test_forest_search_compares_every_setting(spark):
+    from kardia.operators import models
+    from kardia.plans.workflows import forest_candidates
+
+    est = models.random_forest(n_features=50)
+    found = {tuple(c[p] for p in (est.numTrees, est.featureSubsetStrategy, est.maxDepth, est.minInstancesPerNode, est.bootstrap)) for c in forest_candidates(est, 50)}
+    assert found == {(n, m, d, leaf, b) for n in (50, 100) for m in ("7", "all") for d in (30, 10, 20) for leaf in (1, 2) for b in (True, False)}
