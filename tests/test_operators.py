@@ -215,3 +215,16 @@ def test_forest_search_compares_every_setting(spark):
     est = models.random_forest(n_features=50)
     found = {tuple(c[p] for p in (est.numTrees, est.featureSubsetStrategy, est.maxDepth, est.minInstancesPerNode, est.bootstrap)) for c in forest_candidates(est, 50)}
     assert found == {(n, m, d, leaf, b) for n in (50, 100) for m in ("7", "all") for d in (30, 10, 20) for leaf in (1, 2) for b in (True, False)}
+
+
+def test_respondents_without_neighbours_stay_without_a_class(spark, sf0001):
+    from kardia.plans.common import catalog, clean
+    from kardia.plans.workflows import knn_model
+
+    cat = catalog(spark, sf0001)
+    train = spark.createDataFrame(clean(spark, sf0001, cat).orderBy("response_id").limit(40).toPandas())
+    ids = sorted(r.response_id for r in train.select("response_id").collect())[:3]
+    number = cat.numeric[0].name
+    asked = train.filter(F.col("response_id").isin(ids)).withColumn(number, F.when(F.col("response_id") != ids[0], F.col(number)))
+    found = {r.response_id: (r.prediction is None, r.score is None) for r in knn_model(train, cat, 3, "uniform")(asked).collect()}
+    assert found == {ids[0]: (True, True), ids[1]: (False, False), ids[2]: (False, False)}
