@@ -22,7 +22,10 @@ from kardia.llm.staging import start_python
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that show nothing, and those whose content is not markup.
-HIDDEN = frozenset("head script style template noscript title datalist iframe object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
+# Parts of formulas and drawings that are not shown.
+DRAWN = frozenset(["svg", "math"])
+NOT_DRAWN = frozenset("annotation annotation-xml defs desc metadata symbol clippath mask pattern marker".split())
 RAW = frozenset("script style textarea title iframe noscript xmp".split())
 # Blocks with a blank line around them, and blocks that only start and end a line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
@@ -118,6 +121,13 @@ def parse(html: str) -> Element:
             close(*_ENDS[tag])
         pairs = _ATTRIBUTE.findall(html, found.end(), end)
         element = Element(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in pairs} if pairs else {})
+        if (tag in NOT_DRAWN or tag == "text" or html[end - 1] == "/" and tag not in VOID) and any(e.tag in DRAWN for e in stack):
+            if html[end - 1] == "/":
+                continue  # in formulas and drawings, such an element is empty
+            if tag == "text":
+                stack[-1].children.append(" ")  # labels stand apart
+            else:
+                element.attributes = {"hidden": ""}
         if tag in RAW:
             last = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
             if tag in ("textarea", "xmp"):

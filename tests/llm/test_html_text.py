@@ -14,6 +14,9 @@ CASES = [
     ("<dl><dt>term<dd>text</dl>", "term\ntext"),
     ("</p></table></div>stray <i>end</b> tags</i>", "stray end tags"),
     ("<a href='x>y' title=\"<p>\">link</a> cut <a href=", "link cut"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds", "so x=2 holds"),
+    ("<svg><title>t</title><defs/><defs><text>no</text></defs><desc>no</desc><text>Heart</text><path d='M0'/><text>Lung</text></svg> end", "Heart Lung end"),
+    ("<desc>outside a drawing</desc>", "outside a drawing"),
     ("just text", "just text"), ("", ""), (None, ""), ("<div></div>", ""), ("<", "<"),
 ]
 
