@@ -112,7 +112,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where secrets stand in each document: by known forms, and values that are hard to guess."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     known = F.filter("secrets", lambda s: s["kind"] != "guess")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS
+    ]
     return found.select(
         "doc_id", *counts, F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
