@@ -208,13 +208,25 @@ def test_permutation_keeps_values_and_zero_weight_scores_zero(spark):
     assert imp["a"] == 0.0
 
 
-def test_forest_search_compares_every_setting(spark):
-    from kardia.operators import models
-    from kardia.plans.workflows import forest_candidates
-
-    est = models.random_forest(n_features=50)
-    found = {tuple(c[p] for p in (est.numTrees, est.featureSubsetStrategy, est.maxDepth, est.minInstancesPerNode, est.bootstrap)) for c in forest_candidates(est, 50)}
-    assert found == {(n, m, d, leaf, b) for n in (50, 100) for m in ("7", "all") for d in (30, 10, 20) for leaf in (1, 2) for b in (True, False)}
+def test_forest_search_reads_every_candidate(spark):
+    import numpy as np
+
+    from kardia.operators.forest import grow_forest
+    from kardia.operators.tuning import param_grid
+    from kardia.plans.workflows import forest_search
+
+    draw = np.random.default_rng(2)
+    X, fold = draw.normal(size=(200, 4)).round(1), np.arange(200) % 5
+    y = (X[:, 0] + X[:, 1] > 0).astype(int)
+    data = spark.createDataFrame([(x.tolist(), int(v), int(f)) for x, v, f in zip(X, y, fold)], "features array<double>, label int, fold int")
+    grid = {"bootstrap": [True, False], "max_depth": [None, 2], "max_features": ["all", "sqrt"], "min_samples_leaf": [1], "min_samples_split": [2, 50], "n_trees": [3, 6]}
+    found = {(r.candidate_id, r.fold): r.accuracy for r in forest_search(data, grid, 4).collect()}
+    assert len(found) == 32 * 5
+    number = next(i for i, c in enumerate(param_grid(grid)) if c == {"bootstrap": False, "max_depth": 2, "max_features": "sqrt", "min_samples_leaf": 1, "min_samples_split": 50, "n_trees": 3})
+    order = np.lexsort((*X.T, y))
+    X, y, test = X[order], y[order], fold[order] == 3
+    trees = grow_forest(X[~test], y[~test], range(3), 2, bootstrap=False)
+    assert found[number, 3] == ((trees.shares(X[test], 2, 50).mean(axis=0) > 0.5) == y[test]).mean()
 
 
 def test_respondents_without_neighbours_stay_without_a_class(spark, sf0001):
