@@ -4,13 +4,11 @@
 hot group (say, one model run holding a third of all scores) that task holds a third
 of the table.  Instead:
 
-1. cut each group's order column into ``buckets`` ranges at approximate quantiles
-   (a mergeable sketch, computed with partial aggregation);
-2. total each (group, bucket) -- a table of ``groups x buckets`` rows;
-3. prefix-sum those totals per group (a window over at most ``buckets`` rows);
-4. finish with a window partitioned by (group, bucket), adding the bucket's offset.
-
-Equal order values always share a bucket, so ties stay together.
+1. range-partition the rows by group and order, so that a large group is spread over as
+   many tasks as its size asks for, and keep which partition each row is in;
+2. total each (group, partition);
+3. prefix-sum those totals per group (a window over at most as many rows as partitions);
+4. finish with a window partitioned by (group, partition), adding the partition's offset.
 """
 
 from __future__ import annotations
@@ -22,13 +20,6 @@ from pyspark.sql import functions as F
 
 from kardia.session import cut_lineage
 
-# Up to so many groups, their bucket bounds are sent to every task.
-FEW_GROUPS = 1000
-
-
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    return F.size(F.filter(bounds, lambda b: b < value))
-
 
 def running_totals(
     df: DataFrame,
@@ -36,18 +27,14 @@ def running_totals(
     order_col: str | Sequence[str],
     sum_cols: Sequence[str],
     descending: bool = False,
-    buckets: int = 64,
-    accuracy: int = 10_000,
     bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum of ``c`` in order) and ``seq`` (0-based
     position in order) per group.
 
-    ``order_col`` is one column or a list; the first must be numeric and not null, and
-    the full order must be unique within a group (aggregate ties first).  ``bucket``
-    may give a ready bucket number that never decreases along the order (for example
-    the top bits of a uniform hash); otherwise buckets are cut at approximate
-    quantiles of the first order column.
+    ``order_col`` is one column or a list; the full order must be unique within a group
+    (aggregate ties first).  ``bucket`` may give a ready number of the part that a row is
+    in, which never decreases along the order (for example the top bits of a uniform hash).
     """
     g = list(group_cols)
     cols = [order_col] if isinstance(order_col, str) else list(order_col)
@@ -55,21 +42,12 @@ def running_totals(
     if whole:
         df = df.withColumn("_all", F.lit(0))
         g = ["_all"]
-    sign = -1 if descending else 1
-    data = df.withColumn("_key", (F.col(cols[0]) * sign).cast("double"))
     order = [(F.col(c).desc() if descending else F.col(c).asc()) for c in cols]
     if bucket is not None:
-        data = data.withColumn("_bucket", bucket)
-    elif buckets > 1:
-        qs = [i / buckets for i in range(1, buckets)]
-        bounds = data.groupBy(*g).agg(F.percentile_approx("_key", qs, accuracy).alias("_bounds"))
-        # The quantiles are approximate and may differ between two computations, so they are
-        # kept: rows and offsets must be cut at the same places.  One row per group, few groups.
-        bounds = cut_lineage(bounds)
-        data = data.join(F.broadcast(bounds) if bounds.count() <= FEW_GROUPS else bounds, g, "inner")
-        data = data.withColumn("_bucket", _bucket_of(F.col("_key"), F.col("_bounds"))).drop("_bounds")
+        data = df.withColumn("_bucket", bucket)
     else:
-        data = data.withColumn("_bucket", F.lit(0))
+        # The cuts come from a sample and may differ between two computations, so they are kept.
+        data = cut_lineage(df.repartitionByRange(*g, *order).withColumn("_bucket", F.spark_partition_id()))
     totals = data.groupBy(*g, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols]
     )
@@ -86,5 +64,5 @@ def running_totals(
         {f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(running) for c in sum_cols}
         | {"seq": F.col("_off_n") + F.row_number().over(within) - 1}
     )
-    out = out.drop("_key", "_bucket", "_n", "_off_n", *[f"_off_{c}" for c in sum_cols])
+    out = out.drop("_bucket", "_n", "_off_n", *[f"_off_{c}" for c in sum_cols])
     return out.drop("_all") if whole else out

@@ -46,8 +46,7 @@ def rank_by_hash(df: DataFrame, group_cols: Sequence[str], tag: str, seed: int,
 
 def rank_by_key(df: DataFrame, group_cols: Sequence[str], key: str, n_max: int) -> DataFrame:
     """Add ``seq``: 0-based rank within the group in ascending ``key`` order (unique key)."""
-    buckets = max(1, min(4096, math.ceil(n_max / ROWS_PER_BUCKET)))
-    return running_totals(df, group_cols, [key], [], buckets=buckets)
+    return running_totals(df, group_cols, [key], [], bucket=F.lit(0) if n_max <= ROWS_PER_BUCKET else None)
 
 
 def largest_remainder_quotas(counts: dict[int, int], total_quota: int) -> dict[int, int]:

@@ -112,11 +112,16 @@ def _roc_input(spark):
     return spark.createDataFrame([(0, s, y) for s, y in zip(scores, labels)], "g int, score double, label int")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_roc_hand_case(spark, buckets):
-    pts = sorted((r["point_no"], r["threshold"], r["fpr"], r["tpr"]) for r in roc.roc_curve(_roc_input(spark), ["g"], buckets).collect())
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_roc_hand_case(spark, request, coalesce):
+    # In one partition, and spread over many.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    request.addfinalizer(lambda: spark.conf.set(setting, before))
+    spark.conf.set(setting, coalesce)
+    pts = sorted((r["point_no"], r["threshold"], r["fpr"], r["tpr"]) for r in roc.roc_curve(_roc_input(spark), ["g"]).collect())
     assert pts == [(0, math.inf, 0.0, 0.0), (1, 0.9, 0.0, 0.25), (2, 0.7, 0.0, 0.75), (3, 0.6, 0.25, 1.0), (4, 0.1, 1.0, 1.0)]
-    assert roc.roc_auc(_roc_input(spark), ["g"], buckets).first()["auc"] == pytest.approx(0.96875)
+    assert roc.roc_auc(_roc_input(spark), ["g"]).first()["auc"] == pytest.approx(0.96875)
 
 
 def test_resampled_roc_hand_case(spark):
