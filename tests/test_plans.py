@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kardia.plans import ingestion, models, neighbours, preparation, workflows
-from kardia.plans.common import clean
+from kardia.plans.common import catalog, clean
 
 
 def _clean_ids(spark, d):
@@ -68,9 +68,11 @@ def test_grid_and_best(spark, sf0001):
 
 
 def test_knn_neighbours_brute_force(spark, sf0001):
-    queries, reference = neighbours._sides(spark, sf0001)
-    Q = {r["query_id"]: np.array(r["features"]) for r in queries.collect()}
-    R = [(r["ref_id"], r["label"], np.array(r["features"])) for r in reference.collect()]
+    cat = catalog(spark, sf0001)
+    rows, _ = preparation.encoded_vectors(clean(spark, sf0001, cat), cat, preparation._run_stats(spark, sf0001, cat))
+    rows = rows.orderBy("response_id").collect()
+    Q = {r["response_id"]: np.array(r["features"]) for r in rows if str(r["collected_at"]) >= neighbours.QUERIES_FROM}
+    R = [(r["response_id"], r["label"], np.array(r["features"])) for r in rows if str(r["collected_at"]) < neighbours.REFERENCE_BEFORE]
     got = {}
     for r in neighbours.knn_neighbors(spark, sf0001).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["neighbor_id"]))

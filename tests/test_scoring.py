@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kardia.operators.survey_pipeline import survey_pipeline
-from kardia.plans import models, scoring
-from kardia.plans.common import catalog, clean
+from kardia.plans import evaluation, ingestion, models, preparation, scoring
+from kardia.plans.common import catalog, clean, tables
 from kardia.sources.published import current_path, publish, publish_table, read_published
 
 
@@ -48,3 +48,24 @@ def test_readers_keep_the_last_complete_version(spark, tmp_path):
         publish(spark, "t", stop_half_way, root)
     assert read_published(spark, "t", root).count() == 3
     assert publish_table(spark.range(5), "t", root).count() == 5 == read_published(spark, "t", root).count()
+
+
+def test_refresh_brings_all_sources_together(spark, sf0001):
+    first = ingestion.refresh_and_score_respondents(spark, sf0001).toPandas().set_index("response_id").sort_index()
+    again = ingestion.refresh_and_score_respondents(spark, sf0001).toPandas().set_index("response_id").sort_index()
+    assert first.index.is_unique and first.equals(again)
+    upserts = ingestion.csv_batch_upsert(spark, sf0001).select("response_id", "source").toPandas().set_index("response_id")["source"]
+    t = tables(spark, sf0001)
+    deletes = t.response_corrections.where("lower(trim(action)) = 'delete'").select("response_id").toPandas()["response_id"]
+    assert set(first.index) == set(upserts.dropna().index) - set(deletes)
+    assert first["source"].equals(upserts[first.index])
+    areas = evaluation.model_comparison_summary(spark, sf0001).toPandas().set_index("run_id")["auc"]
+    linear = {r.run_id for r in t.model_weights.select("run_id").distinct().collect()}
+    assert first["run_id"].unique().tolist() == [areas[areas.index.isin(linear)].idxmax()]
+    current = read_published(spark, ingestion.CURRENT_TABLE)
+    assert current.count() == len(first)
+    scores = preparation.linear_model_batch_score(spark, sf0001).where(F.col("run_id") == int(first["run_id"].iloc[0]))
+    untouched = t.response_corrections.select("response_id")
+    same = scores.join(untouched, "response_id", "left_anti").toPandas().set_index("response_id")["score"]
+    survey = first[(first["source"] == "survey") & first.index.isin(same.index)]
+    assert len(survey) and np.allclose(survey["score"], same[survey.index], equal_nan=True)
