@@ -39,6 +39,13 @@ class Forest:
     rows: np.ndarray
     depth: np.ndarray
 
+    def compact(self) -> Forest:
+        """The same forest in about a third of the memory; shares keep seven digits."""
+        return Forest(
+            self.roots, self.column.astype(np.int32), self.threshold, self.next.astype(np.int32), self.share.astype(np.float32),
+            self.rows.astype(np.int32), self.depth.astype(np.int16),
+        )
+
     def shares(self, X: np.ndarray, max_depth: int | None = None, min_samples_split: int = 2) -> np.ndarray:
         """The share of class 1 by (tree, row) where the trees stop at the given limits."""
         node = np.repeat(self.roots[:, None], len(X), axis=1).reshape(-1)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import pickle
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kardia.operators import encoding, growing_fits, roc
-from kardia.plans.common import catalog, clean
-from kardia.plans.preparation import encoded_vectors
-from kardia.session import cut_lineage
+from kardia.functions.hashing import seeded_hash
+from kardia.operators import encoding, forest, glm, growing_fits, knn, roc, sampling, svm
+from kardia.operators.prefix import running_totals
+from kardia.plans.common import catalog, clean, tables
+from kardia.plans.grids import GRIDS, NOT_STORED
+from kardia.plans.preparation import SEED, encoded_vectors
+from kardia.session import cut_lineage, job_dir, ship_package
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +49,128 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.make_date(F.floor(F.col("month_no") / 12).cast("int"), (F.col("month_no") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
         "train_rows", "test_rows", "positives", "mean_score", "log_loss", "auc",
     )
+
+
+def repeated_samples(rows: DataFrame, repetitions: int, n: int = 1000, seed: int = SEED) -> DataFrame:
+    """``(repetition, side, label, draw_no, response_id)``: in each repetition a new stratified split,
+    ``n`` draws per class from its train side, and every test positive with as many drawn negatives.
+
+    All repetitions are split and drawn in the same passes over ``rows`` (response_id, label).
+    """
+    counts = sampling.class_counts(rows)
+    quotas = sampling.largest_remainder_quotas(counts, math.ceil(0.2 * sum(counts.values()) - 1e-12))
+    if min(counts.get(0, 0), counts.get(1, 0), quotas.get(0, 0), quotas.get(1, 0)) == 0:
+        raise ValueError("a class has too few rows to be split")
+    many = None if max(counts.values()) > sampling.ROWS_PER_BUCKET else F.lit(0)
+    copies = rows.select("response_id", "label", F.explode(F.sequence(F.lit(0), F.lit(repetitions - 1))).alias("repetition"))
+    drawn = copies.withColumn("_h", seeded_hash("split", seed, "repetition", "response_id"))
+    ranked = running_totals(drawn, ["repetition", "label"], ["_h", "response_id"], [], bucket=many)
+    quota = F.when(F.col("label") == 1, quotas[1]).otherwise(quotas[0])
+    sided = ranked.select("repetition", "label", "response_id", F.when(F.col("seq") < quota, "test").otherwise("train").alias("side"))
+    place = running_totals(sided, ["repetition", "side", "label"], ["response_id"], [], bucket=many).withColumnRenamed("seq", "place")
+    place = cut_lineage(place)
+    spark = rows.sparkSession
+    wanted = None
+    for side, label, draws, size in (
+        ("train", 0, n, counts[0] - quotas[0]), ("train", 1, n, counts[1] - quotas[1]), ("test", 0, quotas[1], quotas[0]),
+    ):
+        draw = spark.range(repetitions * draws).select(
+            (F.col("id") % repetitions).cast("int").alias("repetition"), F.lit(side).alias("side"), F.lit(label).alias("label"),
+            F.floor(F.col("id") / repetitions).cast("int").alias("draw_no"),
+        )
+        draw = draw.withColumn("place", F.pmod(seeded_hash(side, seed, "repetition", "label", "draw_no"), F.lit(size)))
+        wanted = draw if wanted is None else wanted.unionByName(draw)
+    columns = ["repetition", "side", "label", "draw_no", "response_id"]
+    positives = place.where("side = 'test' and label = 1").withColumn("draw_no", F.col("place").cast("int"))
+    return place.join(wanted, ["repetition", "side", "label", "place"]).select(*columns).unionByName(positives.select(*columns))
+
+
+def _fit_run(run: dict, X: np.ndarray, y: np.ndarray, ids: np.ndarray, seed: int):
+    """A model with the run's settings, and nothing that its scores don't need."""
+    if run["model"] == "logistic_regression":
+        fit = glm.fit_local(X, y, run["c_value"], run["penalty"])
+        return fit.coefficients, fit.intercept
+    if run["model"] == "linear_svm":
+        return svm.fit_local(X, y, run["c_value"])
+    if run["model"] == "knn":
+        return X, y, ids
+    tried = {"all": X.shape[1], "sqrt": math.isqrt(X.shape[1])}[run["max_features"]]
+    return forest.grow_forest(X, y, range(run["n_trees"]), tried, run["min_samples_leaf"], run["bootstrap"], seed).compact()
+
+
+def _score_run(run: dict, model, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and predicted classes."""
+    if run["model"] in ("logistic_regression", "linear_svm"):
+        margin = X @ model[0] + model[1]
+        return margin, margin > 0
+    if run["model"] == "knn":
+        score = knn.local_vote(model[0], model[1], model[2], X, run["n_neighbors"], run["weights"])
+    else:
+        score = model.shares(X, run["max_depth"]).mean(axis=0, dtype=float)
+    return score, score > 0.5
+
+
+def repeated_run_comparison(spark: SparkSession, data_dir: str, repetitions: int = 10, n: int = 1000, seed: int = SEED) -> DataFrame:
+    """Accuracy and area under the ROC curve of every stored run's settings over fresh balanced samples.
+
+    Every repetition and run is trained in a task of its own, whatever kind of model it is.
+    """
+    import pandas as pd
+
+    cat = catalog(spark, data_dir)
+    stored = [r.asDict() for r in tables(spark, data_dir).model_runs.collect()]
+    runs = {
+        r["run_id"]: r for r in stored
+        if r["model"] in GRIDS and all(r[s] is not None for s in GRIDS[r["model"]] if s not in NOT_STORED | {"max_depth"})
+    }
+    rows = cut_lineage(clean(spark, data_dir, cat))
+    numbers = len(cat.numeric)
+    vectors, _ = encoded_vectors(rows, cat, encoding.fit_scaler(rows, [f.name for f in cat.numeric]))
+    samples = repeated_samples(rows.select("response_id", "label"), repetitions, n, seed)
+    data = cut_lineage(samples.join(vectors.select("response_id", "features"), "response_id"))
+    ship_package(spark)
+    ids = F.explode(F.array(*[F.lit(r).cast("bigint") for r in runs])).alias("run_id")
+    train = data.where("side = 'train'").select("*", ids)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["label", "draw_no"])
+        X, y = np.stack(pdf["features"].to_numpy()).astype(float), pdf["label"].to_numpy(float)
+        mean, deviation = X[:, :numbers].mean(axis=0), X[:, :numbers].std(axis=0)
+        deviation[deviation == 0] = 1
+        X[:, :numbers] = (X[:, :numbers] - mean) / deviation
+        run, repetition = int(pdf["run_id"].iloc[0]), int(pdf["repetition"].iloc[0])
+        model = _fit_run(runs[run], X, y, pdf["response_id"].to_numpy(), seed + repetition)
+        return pd.DataFrame({"repetition": [repetition], "run_id": [run], "model": [pickle.dumps((mean, deviation, model))]})
+
+    tasks = train.repartition(repetitions * max(1, len(runs)), "repetition", "run_id").groupBy("repetition", "run_id")
+    fitted = tasks.applyInPandas(fit, "repetition int, run_id bigint, model binary").collect() if runs else []
+    # A model is at most about as large as its sample times its trees, so all of them fit on every executor.
+    models = spark.sparkContext.broadcast({(m["repetition"], m["run_id"]): bytes(m["model"]) for m in fitted})
+
+    def score(batches):
+        for pdf in batches:
+            for repetition, part in pdf.groupby("repetition"):
+                features = np.stack(part["features"].to_numpy()).astype(float)
+                for run_id, run in runs.items():
+                    mean, deviation, model = pickle.loads(models.value[repetition, run_id])
+                    X = features.copy()
+                    X[:, :numbers] = (X[:, :numbers] - mean) / deviation
+                    scores, predicted = _score_run(run, model, X)
+                    yield pd.DataFrame({
+                        "run_id": run_id, "repetition": int(repetition), "label": part["label"].to_numpy(), "score": scores,
+                        "correct": predicted == (part["label"].to_numpy() == 1),
+                    })
+
+    test = data.where("side = 'test'").select("repetition", "label", "features").repartition("repetition", "label", F.hash("features") % 8)
+    scored = cut_lineage(test.mapInPandas(score, "run_id bigint, repetition int, label int, score double, correct boolean"))
+    by = ["run_id", "repetition"]
+    figures = scored.groupBy(*by).agg(F.avg(F.col("correct").cast("double")).alias("accuracy")).join(roc.roc_auc(scored, by), by)
+    path = f"{job_dir(spark, 'repeated_run_comparison')}/figures"
+    figures.write.parquet(path)
+    summary = spark.read.parquet(path).groupBy("run_id").agg(
+        F.count("*").cast("int").alias("repetitions"), F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("sd_accuracy"),
+        F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("sd_auc"),
+    )
+    return tables(spark, data_dir).model_runs.select("run_id", "model").join(summary, "run_id", "left").select(
+        "run_id", "model", F.coalesce("repetitions", F.lit(0)).alias("repetitions"), "mean_accuracy", "sd_accuracy", "mean_auc", "sd_auc"
+    )
