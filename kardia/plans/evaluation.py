@@ -10,7 +10,7 @@ from kardia.functions.text import canonical_level
 from kardia.operators import metrics, roc
 from kardia.operators.dedup import current_respondents
 from kardia.plans.common import CURRENT_RESPONDENTS_SQL, LABEL_SQL, catalog, labels, tables
-from kardia.session import job_dir
+from kardia.sources.published import publish
 from kardia.sources.reports import read_report_csv, write_report_csv
 
 RUN = ["run_id"]
@@ -237,16 +237,23 @@ def approx_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.approx_auc_histogram(scored(spark, data_dir), RUN).select("run_id", "auc")
 
 
+# The reports take the place of earlier ones under this name.
+REPORTS = "evaluation-reports"
+
+
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's confusion matrix and classification report as headed CSV files
     (row labels first, under an empty header) and return the reports read back."""
     s = scored(spark, data_dir)
     totals = metrics.confusion_totals(s, RUN).cache()
-    out = job_dir(spark, "report_csv_export")
     cm = metrics.confusion_matrix(totals, RUN).select("run_id", "actual", F.col("pred_0").alias("0"), F.col("pred_1").alias("1"))
-    write_report_csv(cm, f"{out}/confusion_matrix", "actual", "run_id")
     report = metrics.classification_report(totals, RUN).withColumnRenamed("f1_score", "f1-score")
-    write_report_csv(report, f"{out}/classification_report", "row_label", "run_id")
+
+    def write(folder: str) -> None:
+        write_report_csv(cm, f"{folder}/confusion_matrix", "actual", "run_id")
+        write_report_csv(report, f"{folder}/classification_report", "row_label", "run_id")
+
+    out = publish(spark, REPORTS, write)
     back = read_report_csv(spark, f"{out}/classification_report", "row_label", ["precision", "recall", "f1-score", "support"])
     return back.select(
         F.col("run_id").cast("bigint"), "row_label", "precision", "recall", F.col("`f1-score`").alias("f1_score"), "support"

@@ -1,4 +1,8 @@
-"""Streaming jobs run over the survey and score files of a data folder."""
+"""Streaming jobs run over the survey and score files of a data folder.
+
+Each job takes a ``folder`` for its checkpoints and results.  Given the same one again, it
+goes on where it stopped; without one it starts anew.
+"""
 
 from __future__ import annotations
 
@@ -16,28 +20,28 @@ def _source(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}*.parquet")
 
 
-def streaming_site_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_site_daily_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rows, respondents and positives per site and interview day from the survey
     stream; rows loaded more than 30 days late are set aside."""
     schema = tables(spark, data_dir).survey_responses.schema
-    work = job_dir(spark, "streaming_site_daily_counts")
+    work = folder or job_dir(spark, "streaming_site_daily_counts")
     survey_stream.site_daily_counts_stream(spark, _source(data_dir, "survey_responses"), schema, work)
     return survey_stream.site_daily_counts_result(spark, work)
 
 
-def streaming_run_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_run_confusion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Confusion counts per run maintained from the score stream (latest re-score wins)."""
     t = tables(spark, data_dir)
-    work = job_dir(spark, "streaming_run_confusion")
+    work = folder or job_dir(spark, "streaming_run_confusion")
     survey_stream.latest_scores_stream(spark, _source(data_dir, "model_scores"), t.model_scores.schema, work)
     return survey_stream.run_confusion_result(spark, work, t.survey_responses, catalog(spark, data_dir))
 
 
-def streaming_weekly_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_weekly_prevalence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Positive rate per site and interview week over the survey stream, counting only
     each respondent's latest version."""
     schema = tables(spark, data_dir).survey_responses.schema
-    work = job_dir(spark, "streaming_weekly_prevalence")
+    work = folder or job_dir(spark, "streaming_weekly_prevalence")
     survey_stream.latest_respondents_stream(spark, _source(data_dir, "survey_responses"), schema, work)
     return survey_stream.weekly_prevalence_result(spark, work)
 

@@ -4,13 +4,14 @@ State lives in a folder (shared by the cluster):
 
 * ``typed/`` and ``quarantine/`` -- Parquet tables partitioned by ``batch_id``, written
   with dynamic partition overwrite, so re-processing a batch replaces its rows;
-* ``files/`` -- the first batch that delivered each file name;
+* ``files/`` -- which batch delivered each file name, again if a lower one arrives later;
 * ``log/`` -- one small file per run listing the batches it finished.
 
 A run takes the next batches in ``batch_id`` order that the log does not list,
 writes their rows, then appends its log entry.  A run that stops before logging
 leaves batches that the next run re-processes and overwrites: no batch is lost or
-loaded twice.  Batches are taken in order, so a re-delivered file is always
+loaded twice.  When a lower batch arrives late with a file that was loaded before, the
+rows of the higher one no longer count.  Batches are taken in order, so a re-delivered file is always
 recognised against every earlier batch.
 """
 
@@ -50,7 +51,10 @@ class BatchIngest:
         t = self._table("typed")
         if t is None:
             raise ValueError("nothing ingested yet")
-        return t
+        files = self._table("files")
+        firsts = files.groupBy("file_name").agg(F.min("first_batch_id").alias("first"))
+        replaced = files.join(firsts, "file_name").where("first_batch_id > first").select(F.col("first_batch_id").alias("batch_id"))
+        return t.join(replaced.distinct(), "batch_id", "left_anti").select(*t.columns)
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> list[int]:
         """Ingest the next ``max_batches`` unlogged batches (all when None); return their ids."""
@@ -83,7 +87,10 @@ class BatchIngest:
                     self.spark.conf.unset(k)
                 else:
                     self.spark.conf.set(k, v)
-        new_files = mine if seen is None else mine.join(seen.select("file_name"), "file_name", "left_anti")
+        new_files = mine
+        if seen is not None:
+            known = seen.groupBy("file_name").agg(F.min("first_batch_id").alias("known"))
+            new_files = mine.join(known, "file_name", "left").where("known is null or first_batch_id < known").select(*mine.columns)
         new_files.write.mode("append").parquet(os.path.join(self.state, "files"))
         parsed.skipped.write.mode("append").parquet(os.path.join(self.state, "skipped", f"run-{uuid.uuid4().hex[:8]}"))
         self.spark.createDataFrame([(b,) for b in todo], "batch_id bigint").coalesce(1).write.mode("append").parquet(

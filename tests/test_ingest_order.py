@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from kardia.operators.sampling import MOST_CLASSES, class_counts
+from kardia.plans import evaluation
 from kardia.sources.ingest import BatchIngest
+from kardia.sources.published import current_path
 from kardia.sources.tables import Tables
 from kardia.streaming.sinks import read_batches
 
@@ -20,6 +23,26 @@ def test_a_lower_batch_that_arrives_late_is_ingested_once(spark, sf0001, scratch
     assert ingest.run(lines) == []
 
 
+def test_a_file_delivered_again_counts_once(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    one = tables.csv_lines.select("batch_id").orderBy("batch_id").first()[0]
+    first = tables.csv_lines.where(F.col("batch_id") == one)
+    again = first.withColumn("batch_id", F.col("batch_id") + 1)
+    ingest = BatchIngest(spark, scratch, tables.catalog())
+    assert ingest.run(again) == [one + 1]
+    rows = ingest.typed().count()
+    assert rows and ingest.run(first.unionByName(again)) == [one]
+    assert ingest.typed().count() == rows
+    assert [r[0] for r in ingest.typed().select("batch_id").distinct().collect()] == [one]
+
+
+def test_reports_replace_earlier_ones(spark, sf0001):
+    reports = evaluation.report_csv_export(spark, sf0001)
+    before = current_path(spark, evaluation.REPORTS)
+    assert reports.count() == evaluation.report_csv_export(spark, sf0001).count() > 0
+    assert current_path(spark, evaluation.REPORTS) > before
+
+
 def test_only_a_missing_output_reads_as_empty(spark, scratch, tmp_path):
     assert read_batches(spark, f"{scratch}/none", "a int").count() == 0
     with pytest.raises(AnalysisException):
