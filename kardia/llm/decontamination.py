@@ -83,18 +83,19 @@ class ItemIndex:
     def find(self, text: str) -> dict[int, int]:
         """The items that ``text`` holds, with the edits of their best passage."""
         best: dict[int, int] = {}
-        seen: dict[int, int] = {}  # how far an item's passages were compared already
+        seen: dict[int, tuple[int, int]] = {}  # the part of the text that an item was last compared with
         for end, (length, places) in self._automaton.iter(text) if self.items else ():
             for number, offset in places:
                 item, budget = self.items[number], self.budgets[number]
                 start = end + 1 - length - offset
-                if best.get(number) == 0 or start + len(item) + budget <= seen.get(number, -1):
+                low, high = seen.get(number, (0, -1))
+                if best.get(number) == 0 or (low <= max(0, start - budget) and start + len(item) + budget <= high):
                     continue
                 if start >= 0 and text.startswith(item, start):
                     best[number] = 0
                     continue
-                seen[number] = stop = start + len(item) + 2 * budget
-                match = best_match(item, text[max(0, start - 2 * budget) : stop], budget)
+                low, high = seen[number] = max(0, start - 2 * budget), start + len(item) + 2 * budget
+                match = best_match(item, text[low:high], budget)
                 if match:
                     best[number] = min(match[0], best.get(number, budget))
         return best

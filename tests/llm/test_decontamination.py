@@ -1,7 +1,7 @@
 import random
 
 from kardia.llm import decontamination
-from kardia.llm.decontamination import best_match, edit_budget, find_benchmark_items, pieces
+from kardia.llm.decontamination import ItemIndex, best_match, edit_budget, find_benchmark_items, pieces
 from tests.llm.helpers import documents, odd_documents, sentences
 
 
@@ -58,6 +58,17 @@ def test_passages_within_the_budget_are_found_and_no_others(spark, monkeypatch):
         assert {(r.doc_id, r.item_id): r.edits for r in rows} == expected
 
 
+def test_items_with_repeated_phrases_are_found():
+    """A piece of such an item also occurs elsewhere in it, so its hits suggest several places."""
+    draw = random.Random(11)
+    for _ in range(400):
+        words = ["".join(draw.choice("ab") for _ in range(draw.randrange(3, 9))) for _ in range(3)]
+        item = " ".join(draw.choice(words) for _ in range(18))
+        text = f"{draw.choice(words)} zz {edited(draw, item, edit_budget(item))} zz {item[: draw.randrange(40)]}"
+        found, least = ItemIndex([item]).find(text).get(0), distance_to_any_part(item, text)
+        assert found == (least if least <= edit_budget(item) else None), (item, text)
+
+
 def test_odd_rows_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "word5 word6 word7 word8 word9 word10")], "item_id long, text string")
     assert {r.doc_id for r in find_benchmark_items(odd_documents(spark), benchmark).collect()} == {11, 12}
