@@ -21,7 +21,7 @@ rule out become rows, and have their sets compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ FEW_ENTRIES = 1_000_000
 COMPARED_TOGETHER = 500
 # Size of the table that marks the texts whose sets are needed, and of Spark's bitmaps.
 _FILTER_BITS, _BUCKET_BITS = 1 << 25, 32768
-_PARITY_BITS = 2048
+_PARITY_BITS = 2048  # at least; larger sets have longer strings
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -60,11 +60,36 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """A short bit string in which two sets differ by no more places than in shingles."""
-    odd = np.bincount((shingles & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1
+    """A short bit string in which two sets differ by no more places than in shingles.
+
+    It has at least a place for each shingle, or else those of large sets would all look alike.
+    """
+    places = max(_PARITY_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def folded(strings: Sequence[bytes], length: int) -> np.ndarray:
+    """Bit strings as rows of ``length`` bytes.  Longer ones are folded, as if they had been made
+    with that length."""
+    rows = (
+        s if len(s) == length else np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length // 8)).tobytes()
+        for s in strings
+    )
+    return np.frombuffer(b"".join(rows), np.uint64).reshape(len(strings), -1)
+
+
+def differing_places(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
+    """In how many places each bit string of ``a`` differs from that of ``b``."""
+    shorter = np.array([min(len(x), len(y)) for x, y in zip(a, b, strict=True)], np.int64)
+    out = np.zeros(len(shorter), np.int64)
+    for length in np.unique(shorter).tolist():
+        at = np.flatnonzero(shorter == length)
+        one, other = (folded([side[i] for i in at], length) for side in (a, b))
+        out[at] = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def node_of(shingles: np.ndarray) -> int:
     """A 64-bit digest of the set, as a signed integer."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
@@ -219,8 +244,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     similar sets of their sizes can."""
 
     def differ(a: pd.Series, b: pd.Series) -> pd.Series:
-        bits = [np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (a, b)]
-        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64))
+        return pd.Series(differing_places(a.to_numpy(), b.to_numpy()))
 
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.struct("size", "parity").alias(f"__{side}")), side)
@@ -290,24 +314,30 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _block_pairs(block: dict[str, np.ndarray], percent: int, first_only: bool) -> Iterator[np.ndarray]:
     """Pairs of nodes from the two sides of a block that may be similar, as rows (a, b).
 
-    Folded to a quarter, two bit strings differ in no more places than in full, so the full
-    length is only compared where the folded one leaves it open.
+    Folded, two bit strings differ in no more places than in full, so longer ones are only
+    compared where the shorter ones leave it open.
     """
     node, component, size = block["node"], block["component"], block["size"].astype(np.int64)
-    parity = np.frombuffer(b"".join(block["parity"]), np.uint64).reshape(len(node), -1)
-    folded = np.ascontiguousarray(np.bitwise_xor.reduce(parity.reshape(len(node), 4, -1), axis=1).T)
+    whole = block["parity"]
+    long = np.array([8 * len(bits) > _PARITY_BITS for bits in whole])
+    parity = folded(whole, _PARITY_BITS // 8)
+    quarter = np.ascontiguousarray(np.bitwise_xor.reduce(parity.reshape(len(node), 4, -1), axis=1).T)
     one, other = np.flatnonzero(block["one"]), np.flatnonzero(block["other"])
     for start in range(0, len(one), 64):
         some = one[start : start + 64]
         places = np.zeros((len(some), len(other)), np.uint16)
-        for word in folded:
+        for word in quarter:
             places += np.bitwise_count(word[some][:, None] ^ word[other])
         most = (size[some][:, None] + size[other]) * (100 - percent) // (100 + percent)
         i, j = np.nonzero((places <= most) & (component[some][:, None] != component[other]))
         kept = [np.empty(0, bool)]
         for k in range(0, len(i), 1 << 16):
             x, y = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
-            kept.append(np.bitwise_count(parity[some[x]] ^ parity[other[y]]).sum(axis=1, dtype=np.int64) <= most[x, y])
+            a, b = some[x], other[y]
+            close = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64) <= most[x, y]
+            both = np.flatnonzero(close & long[a] & long[b])
+            close[both] = differing_places(whole[a[both]], whole[b[both]]) <= most[x[both], y[both]]
+            kept.append(close)
         kept = np.concatenate(kept)
         i, j = i[kept], j[kept]
         if first_only:

@@ -103,6 +103,35 @@ def test_every_similar_pair_shares_an_index_entry(percent, smallest):
         assert entries[0] & entries[1]
 
 
+def test_long_texts_equal_comparing_every_pair(spark):
+    # Made-up texts around the similarity limit, some with more shingles than the shortest bit string has places.
+    draw = random.Random(8)
+    made = []
+    for size in (1900, 2100, 5000):
+        base = [f"l{size}-{i}" for i in range(size)]
+        for changed in (0, 50, 80, 100, 120, 150, 400):
+            text = base[: size - draw.randrange(size // 10)]
+            for place in draw.sample(range(len(text)), changed * size // 5000):
+                text[place] = f"n{draw.random()}"
+            made.append(" ".join(text))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, made), 4, 85).collect()}
+    assert found == direct(enumerate(made, 1), 4, 85)
+    assert 3 < len({c for _, c in found.values()}) < len(made)
+
+
+def test_bit_strings_never_differ_in_more_places_than_the_sets():
+    import numpy as np
+
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(1, 9000, (300, 3))
+    sets = [[np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64)) for n in row] for row in sizes]
+    pairs = [(np.union1d(common, a), np.union1d(common, b)) for common, a, b in sets]
+    bits = [[shingle_join.parity_bits(x) for x in side] for side in zip(*pairs, strict=True)]
+    places = shingle_join.differing_places(*bits)
+    assert all(n <= len(np.setxor1d(a, b)) for n, (a, b) in zip(places.tolist(), pairs, strict=True))
+    assert shingle_join.differing_places(bits[0], bits[0]).max() == 0
+
+
 def test_odd_rows_and_empty_table(spark):
     found = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in similar_documents(odd_documents(spark)).collect())
     assert [r for r in found if r[0] in ("7", "8", "9")] == [("7", 0, "7"), ("8", 0, "8"), ("9", 0, "9")]
