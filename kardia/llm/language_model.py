@@ -4,7 +4,8 @@ The probability of a word is that of its class given the words before it, times
 the word within its class.  Classes come from a softmax over weights of hashed features:
 the previous word, the two previous words, and the word before the previous one.  The
 most frequent words are classes of their own; all others are classed by their ending.
-Within a class, words follow their counts, with a share for words never seen.
+Within a class, words follow their counts plus one, and a word never seen counts as one, so
+it is never likelier than a known word of its class.
 
 Training is distributed: every task takes gradient steps on its share of the texts, and
 the tasks' changes are averaged, feature by feature, weighted by how often each task met
@@ -28,8 +29,10 @@ from kardia.llm.words import mix, word_hashes
 TOP_WORDS, ENDINGS, FEATURES = 32, 32, 8192
 CLASSES = TOP_WORDS + ENDINGS
 ROUNDS, BATCH, STEP = 2, 4096, 1024
-# Words whose counts every task holds; 16 bytes each.
+# Words whose counts every task holds, at most; 16 bytes each.
 HELD_WORDS = 500_000
+# Steps into which counts are sorted, for each doubling, to find the words that are held.
+COUNT_STEPS = 16
 COUNTED_TOGETHER = 4_000_000
 END = np.uint64(0x6A09E667F3BCC909)  # stands for the end of a text
 
@@ -70,14 +73,21 @@ def context_features(hashes: np.ndarray) -> np.ndarray:
     return np.stack([x >> np.uint64(64 - 13) for x in each]).astype(np.int64)
 
 
-def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[0]]
-    z += weights[features[1]]
-    z += weights[features[2]]
+def _exponentials(weights: np.ndarray, prior: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, a value for every class that is in proportion to its probability, and their sum."""
+    z = weights.take(features[0], axis=0)
+    z += weights.take(features[1], axis=0)
+    z += weights.take(features[2], axis=0)
     z += prior
-    z -= z.max(axis=1, keepdims=True)
-    z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
-    return z
+    np.clip(z, -80, 80, out=z)  # within what a 32-bit float can hold
+    np.exp(z, out=z)
+    return z, z @ np.ones(z.shape[1], z.dtype)
+
+
+def class_log_probabilities(model: Model, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the probability of each token's class."""
+    values, sums = _exponentials(model.weights, model.prior, features)
+    return np.log(values[np.arange(len(classes)), classes]) - np.log(sums)
 
 
 def train_step(weights: np.ndarray, met: np.ndarray, prior: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
@@ -85,16 +95,22 @@ def train_step(weights: np.ndarray, met: np.ndarray, prior: np.ndarray, features
 
     ``met`` counts how often each feature was seen; its steps shrink with that.
     """
-    slope = np.exp(class_log_probabilities(weights, prior, features))
+    slope, sums = _exponentials(weights, prior, features)
+    slope /= sums[:, None]
     slope[np.arange(len(classes)), classes] -= 1
     for row in features:
-        order = np.argsort(row, kind="stable")
+        order = np.argsort(row.astype(np.uint16), kind="stable")  # short keys sort fastest
         ordered = row[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         used, times = ordered[first], np.diff(first, append=len(row))
+        total = slope.take(order[first], axis=0)
+        several = times > 1  # sums are slow to make, and most features have one token
+        if several.any():
+            starts = np.cumsum(times[several]) - times[several]
+            total[several] = np.add.reduceat(slope.take(order[np.repeat(several, times)], axis=0), starts, axis=0)
         met[used] += times
-        scale = (rate / np.sqrt(met[used] * times)).astype(np.float32)
-        weights[used] -= np.add.reduceat(slope[order], first, axis=0) * scale[:, None]
+        total *= (rate / np.sqrt(met[used] * times)).astype(np.float32)[:, None]
+        weights[used] -= total
 
 
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -137,10 +153,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("times").alias("times"))
 
 
-def _sorted_hashes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], rows["times"].to_numpy(np.int64)[order]
+def _words_held(vocabulary: DataFrame, top: pd.DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the most frequent words, sorted by hash: those in ``top``, and up to
+    ``most`` others.
+
+    Only the numbers of words by size of count, and then these words, leave the executors.
+    """
+    level = F.floor(F.log2("times") * COUNT_STEPS)
+    held, lowest = 0, None
+    for size, number in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+        held += number
+        if held > most:
+            break
+        lowest = size
+    rows = top
+    if lowest is not None:
+        rows = pd.concat([top, vocabulary.filter(level >= lowest).select("word", "times").toArrow().to_pandas()])
+    hashes, first = np.unique(rows["word"].to_numpy(np.int64).view(np.uint64), return_index=True)
+    return hashes, rows["times"].to_numpy(np.int64)[first]
 
 
 def train_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
@@ -149,11 +179,9 @@ def train_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     context = docs.sparkSession.sparkContext
     vocabulary = stage(count_words(docs), "word-counts")
 
-    def most(n: int) -> tuple[np.ndarray, np.ndarray]:
-        return _sorted_hashes(vocabulary.orderBy(F.desc("times"), "word").limit(n).select("word", "times").toPandas())
-
-    top, top_times = most(TOP_WORDS)
-    held, counts = most(HELD_WORDS)
+    most = vocabulary.orderBy(F.desc("times"), "word").limit(TOP_WORDS).select("word", "times").toPandas()
+    top, top_times = _words_held(vocabulary, most, 0)
+    held, counts = _words_held(vocabulary, most, HELD_WORDS)
     others = vocabulary.filter(~F.col("word").isin(top.view(np.int64).tolist()))
     class_tokens, class_words = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
     for ending, words, times in others.groupBy("ending").agg(F.count("*"), F.sum("times")).collect():
@@ -211,9 +239,8 @@ def score_texts(docs: DataFrame, model: Model, vocabulary: DataFrame) -> DataFra
                 features, classes = context_features(hashes), model.classes(hashes, endings)
                 score = 0.0
                 for i in range(0, len(classes), BATCH):
-                    own = classes[i : i + BATCH]
-                    found = class_log_probabilities(model.weights, model.prior, features[:, i : i + BATCH])
-                    score += float(found[np.arange(len(own)), own].sum(dtype=np.float64)) / np.log(10)
+                    found = class_log_probabilities(model, features[:, i : i + BATCH], classes[i : i + BATCH])
+                    score += float(found.sum(dtype=np.float64)) / np.log(10)
                 inside = classes >= TOP_WORDS
                 score -= room[endings[inside]].sum()
                 times = np.zeros(len(hashes), np.int64)
@@ -221,31 +248,29 @@ def score_texts(docs: DataFrame, model: Model, vocabulary: DataFrame) -> DataFra
                     at = np.minimum(np.searchsorted(model.held, hashes), len(model.held) - 1)
                     times = np.where(model.held[at] == hashes, model.counts[at], 0)
                 held = times > 0
-                score += np.log10(times[held & inside]).sum()
+                score += np.log10(times[held & inside] + 1.0).sum()
                 base = np.log10(times[held] + 1.0).sum() - len(hashes) * np.log10(model.tokens + model.words + 1.0)
-                rare, first, often = np.unique(hashes[~held], return_index=True, return_counts=True)
-                rows.append((len(hashes), int(held.sum()), base, score, rare.view(np.int64), endings[~held][first], often))
-            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "words", "endings", "times"])
+                rare, often = np.unique(hashes[~held], return_counts=True)
+                rows.append((len(hashes), int(held.sum()), base, score, rare.view(np.int64), often))
+            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "words", "times"])
 
-    kind = "n_tokens long, known long, base double, score double, words array<long>, endings array<int>, times array<int>"
+    kind = "n_tokens long, known long, base double, score double, words array<long>, times array<int>"
     scored = stage(
         docs.withColumn("__row", F.monotonically_increasing_id()).select(*others, "__row", F.pandas_udf(run, kind)("text").alias("__s")),
         "text-scores",
     )
-    rare = scored.select("__row", F.explode(F.arrays_zip("__s.words", "__s.endings", "__s.times")).alias("r")).select(
-        "__row", F.col("r.words").alias("word"), F.col("r.endings").alias("ending"), F.col("r.times").alias("n")
+    rare = scored.select("__row", F.explode(F.arrays_zip("__s.words", "__s.times")).alias("r")).select(
+        "__row", F.col("r.words").alias("word"), F.col("r.times").alias("n")
     )
-    unseen = F.element_at(F.array(*[F.lit(float(np.log10(n + 1.0))) for n in model.class_words]), F.col("ending") + 1)
     counted = rare.join(vocabulary.select("word", F.col("times").alias("count")), "word", "left").groupBy("__row").agg(
         F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
-        F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).alias("base"),
-        F.sum(F.col("n") * F.coalesce(F.log10("count"), unseen)).alias("score"),
+        F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).alias("counts"),
     )
 
-    def both(name: str) -> Column:
-        return F.col(f"__s.{name}") + F.coalesce(counted[name], F.lit(0))
+    def both(name: str, rest: str) -> Column:
+        return F.col(f"__s.{name}") + F.coalesce(counted[rest], F.lit(0))
 
     return scored.join(counted, "__row", "left").select(
-        *[scored[c] for c in others], "__s.n_tokens", both("known").cast("long").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), both("base").alias("base_score"), both("score").alias("score"),
+        *[scored[c] for c in others], "__s.n_tokens", both("known", "known").cast("long").alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), both("base", "counts").alias("base_score"), both("score", "counts").alias("score"),
     )

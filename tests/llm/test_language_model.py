@@ -24,20 +24,30 @@ def test_counts_are_exact_and_held_out_texts_likelier_than_by_counts_alone(spark
     rows = docs.collect()
     counts = Counter(t for r in rows if r.doc_id % 7 != 2 for t in tokens(r.text))
     total, words = sum(counts.values()), len(counts)
-    gain = 0.0
+    gain = known_gain = 0.0
     for r in rows:
         own, row = tokens(r.text), found[r.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + words + 1)) for t in own))
         if r.doc_id % 7 == 2:
             gain += row.score - row.base_score
-    assert gain > 0
+            known_gain += row.score - row.base_score if row.n_known == row.n_tokens else 0
+    assert gain > 0 and known_gain > 0
     # The classes of any context, and the words of any class with one for unseen words, add up to one.
-    features = np.random.default_rng(1).integers(0, language_model.FEATURES, (3, 50))
-    assert np.exp(class_log_probabilities(model.weights, model.prior, features)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    features = np.random.default_rng(1).integers(0, language_model.FEATURES, (3, 1)).repeat(language_model.CLASSES, axis=1)
+    assert np.exp(class_log_probabilities(model, features, np.arange(language_model.CLASSES))).sum() == pytest.approx(1, abs=1e-4)
     assert model.class_tokens.sum() + model.class_words.sum() < model.tokens + model.words
 
 
+def test_unseen_words_are_never_likelier_than_known_ones_of_their_class(spark):
+    # Made-up words with equal endings, so that each pair has one class and one context.
+    known = [f"w{i}-{i % 9}end" for i in range(400)]
+    model, vocabulary = train_language_model(documents(spark, [" ".join(["the"] * 40 + known)] + [f"x{i} " * 40 for i in range(40)]))
+    texts = [word for i in range(0, 400, 20) for word in (known[i], f"zzz{i}-{i % 9}end")]
+    scores = [r.score for r in score_texts(documents(spark, texts), model, vocabulary).orderBy("doc_id").collect()]
+    assert all(a > b for a, b in zip(scores[::2], scores[1::2], strict=True))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     model, vocabulary = train_language_model(docs)
