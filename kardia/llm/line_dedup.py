@@ -127,29 +127,47 @@ def remove_windows(text: str, repeated: list[tuple[int, int]]) -> tuple[str, int
     return "\n".join(kept), len(touched)
 
 
+def _hashed_windows(texts: pd.Series) -> pd.DataFrame:
+    """The two halves of the digest of each window, as lists of 64-bit numbers."""
+    halves = [np.frombuffer(b"".join(window_digests(text)), np.int64).reshape(-1, 2) for text in texts]
+    return pd.DataFrame({"window": [h[:, 0] for h in halves], "rest": [h[:, 1] for h in halves]})
+
+
+def _repeated_windows(keyed: DataFrame) -> DataFrame:
+    """The windows of ``keyed`` (__id, __key, text) that are not the first of their kind: __id, __key,
+    and ``__repeated``, a list of (place, own); own: the place of the first one in this document, or -1.
+
+    Most windows stand only once.  Half a digest is enough to put nearly all of these aside, so
+    only the others are grouped with their documents and by the whole digest.
+    """
+    hashed = F.pandas_udf(_hashed_windows, "window array<long>, rest array<long>")
+    windows = stage(keyed.select("__id", "__key", hashed("text").alias("__w")), "line-windows")
+    often = windows.select(F.explode("__w.window").alias("window")).groupBy("window").count().filter("count > 1")
+    each = windows.select("__id", "__key", F.posexplode(F.arrays_zip("__w.window", "__w.rest")).alias("place", "w"))
+    each = each.select("__id", "__key", "place", "w.window", "w.rest")
+    shared = stage(each.join(often.select("window"), "window", "left_semi"), "line-windows-shared")
+
+    at = F.struct(F.col("__id").isNull().alias("no_id"), "__id", "__key", "place")
+    known = shared.groupBy("window", "rest").agg(F.count("*").alias("times"), F.min(at).alias("first")).filter("times > 1")
+    same = F.col("__id").eqNullSafe(F.col("first.__id")) & (F.col("__key") == F.col("first.__key"))
+    return (
+        shared.join(known, ["window", "rest"])
+        .withColumn("own", F.when(same, F.col("first.place")).otherwise(-1))
+        .filter("own != place")
+        .groupBy("__id", "__key")
+        .agg(F.collect_set(F.struct("place", "own")).alias("__repeated"))
+    )
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, more) with repeated passages removed from ``text`` and the
-    number of lines that went or lost a part as ``lines_removed``.
+    number of lines that went or lost a part as ``lines_removed``, in place of any such column.
 
     Documents are ordered by doc_id, those without one last.  Rows that are equal in
     doc_id and text are one document, and are treated alike.  Null texts stay null.
     """
     start_python(docs.sparkSession)
-    digests = F.pandas_udf(lambda texts: pd.Series([window_digests(t) for t in texts], dtype=object), "array<binary>")
-    keyed = docs.withColumn("text_key", text_key("text"))
-    windows = stage(
-        keyed.select("doc_id", "text_key", F.posexplode(digests("text")).alias("place", "window")), "line-windows"
-    )
-    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "place")
-    known = windows.groupBy("window").agg(F.count("*").alias("times"), F.min(at).alias("first")).filter("times > 1")
-    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    repeated = (
-        windows.join(known, "window")
-        .withColumn("own", F.when(same, F.col("first.place")).otherwise(-1))
-        .filter("own != place")
-        .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
-        .agg(F.collect_set(F.struct("place", "own")).alias("__repeated"))
-    )
+    repeated = _repeated_windows(docs.select(F.col("doc_id").alias("__id"), text_key("text").alias("__key"), "text"))
 
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, repeats in batches:
@@ -160,7 +178,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["text", "lines_removed"])
 
     cleaned = F.pandas_udf(clean, "text string, lines_removed int")
-    on = keyed["doc_id"].eqNullSafe(repeated["__id"]) & (keyed["text_key"] == repeated["__key"])
-    joined = keyed.join(repeated, on, "left").withColumn("__clean", cleaned("text", "__repeated"))
-    columns = [F.col("__clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    on = docs["doc_id"].eqNullSafe(repeated["__id"]) & (text_key("text") == repeated["__key"])
+    joined = docs.join(repeated, on, "left").withColumn("__clean", cleaned("text", "__repeated"))
+    columns = [
+        F.col("__clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"
+    ]
     return joined.select(*columns, "__clean.lines_removed")

@@ -73,3 +73,11 @@ def test_long_lines_are_cut_alike_in_segments_and_other_scripts(monkeypatch):
     assert len([c for c in cuts if c > len(text) - 2000]) > 15
     monkeypatch.setattr(line_dedup, "_SEGMENT", 100)
     assert line_dedup._cuts(text).tolist() == cuts
+
+
+def test_columns_named_like_the_results_keep_their_values_or_are_replaced(spark):
+    docs = documents(spark, ["a b c\nd\ne", "a b c\nd\ne"]).selectExpr("*", "'mine' AS text_key", "7 AS window", "-1 AS lines_removed")
+    found = remove_repeated_lines(docs)
+    assert found.columns == docs.columns
+    rows = sorted((r.doc_id, r.text, r.text_key, r.window, r.lines_removed) for r in found.collect())
+    assert rows == [(1, "a b c\nd\ne", "mine", 7, 0), (2, "", "mine", 7, 3)]
