@@ -132,6 +132,23 @@ def test_bit_strings_never_differ_in_more_places_than_the_sets():
     assert shingle_join.differing_places(bits[0], bits[0]).max() == 0
 
 
+def test_bit_strings_tell_long_sets_a_little_below_the_limit_apart():
+    import numpy as np
+
+    # Two sets of 4,000 with 84.0 hundredths in common; at most 16.2 of 200 places may differ at 85.
+    draw = np.random.default_rng(3).integers(0, 1 << 63, 4348).astype(np.uint64)
+    a, b = np.unique(draw[:4000]), np.unique(draw[348:])
+    places = shingle_join.differing_places([shingle_join.parity_bits(a)], [shingle_join.parity_bits(b)])
+    assert 100 * len(np.intersect1d(a, b)) < 85 * len(np.union1d(a, b))
+    assert places[0] * 185 > (len(a) + len(b)) * 15
+
+
+def test_entries_of_the_same_nodes_go_on_as_one(spark):
+    rows = [(entry, node, 10, 3) for entry in range(50) for node in (1, 2, 3)] + [(99, 1, 10, 3), (99, 4, 10, 3), (100, 5, 10, 3)]
+    shared = shingle_join._shared(spark.createDataFrame(rows, "entry long, node long, size int, rare int"))
+    assert sorted((r.hub.node, r.node) for r in shared.collect()) == [(1, 2), (1, 3), (1, 4)]
+
+
 def test_odd_rows_and_empty_table(spark):
     found = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in similar_documents(odd_documents(spark)).collect())
     assert [r for r in found if r[0] in ("7", "8", "9")] == [("7", 0, "7"), ("8", 0, "8"), ("9", 0, "9")]
