@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kardia.functions.text import exact_yes_no_label, yes_no_label
+from kardia.functions.text import canonical_level, exact_yes_no_label, yes_no_label
 from kardia.operators import encoding, explain, glm, knn, metrics, models, roc, sampling
 
 
@@ -61,6 +61,17 @@ def test_knn_hand_cases(spark, block):
     assert tie["score"] == 0.5 and tie["prediction"] == 0
 
 
+def test_knn_does_not_shuffle_neighbours_of_a_small_reference(spark):
+    plan = _knn(spark, 3, 0.0)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_levels_are_matched_after_stripping_and_ignoring_case(spark):
+    df = spark.createDataFrame([("Yes",), (" yes\t",), ("NO",), ("Y",), (None,), ("yes",)], "v string")
+    got = [r[0] for r in df.select(canonical_level(F.col("v"), ["Yes", "No", "yes"])).collect()]
+    assert got == ["Yes", "Yes", "No", None, None, "Yes"]
+
+
 def test_knn_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     R = np.round(rng.normal(size=(300, 4)), 1)
