@@ -25,6 +25,12 @@ def test_one_hot_keeps_all_levels_and_nulls_give_zeros(spark):
     assert got == {(1, "c_a"): 0, (1, "c_b"): 1, (2, "c_a"): 1, (2, "c_b"): 0, (3, "c_a"): 0, (3, "c_b"): 0}
 
 
+def test_one_hot_finds_the_levels_once(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a")], "response_id long, c string")
+    plan = encoding.one_hot_long(df, encoding.observed_levels(df, ["c"]), ["c"])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_unseen_values_listed(spark):
     fit = spark.createDataFrame([(1, "a"), (2, "b")], "response_id long, c string")
     apply = spark.createDataFrame([(3, "z"), (4, "a")], "response_id long, c string")
