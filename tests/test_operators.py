@@ -207,6 +207,27 @@ def test_distributed_newton_matches_local(spark):
     assert np.max(np.abs(grad)) < 1e-6
 
 
+def test_l1_fit_reads_a_large_table_a_few_times():
+    rng = np.random.default_rng(3)
+    groups = [np.eye(4)[rng.integers(0, 4, 3000)] for _ in range(5)]
+    X = np.hstack([*groups, rng.normal(size=(3000, 2))])
+    y = (X @ rng.normal(size=22) + rng.logistic(size=3000) > 0).astype(float)
+    read = []
+
+    def sums(w, b):
+        read.append(1)
+        return glm.batch_sums(X, y, w, b)
+
+    def losses(w, b, delta, ts):
+        read.append(1)
+        return glm.logistic_losses(X, y, w, b, delta, np.asarray(ts))
+
+    # A large weight of the loss stands for a large table.
+    fit = glm.newton_logistic(glm._DistributedSums(sums, losses), 22, 1000.0, "l1")
+    assert fit.objective <= glm.fit_local(X, y, 1000.0, "l1").objective * (1 + 1e-9)
+    assert len(read) <= 15
+
+
 def test_platt_gradient_zero(spark):
     rng = np.random.default_rng(2)
     m = rng.normal(size=500)
