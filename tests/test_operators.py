@@ -251,6 +251,36 @@ def test_permutation_keeps_values_and_zero_weight_scores_zero(spark):
     assert imp["a"] == 0.0
 
 
+def test_only_changed_copies_are_scored_again(spark):
+    rows = [(i, i % 2, i % 2, 7, None if i % 5 == 0 else "a") for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, label int, x int, same int, t string")
+    sizes = []
+
+    def score(frame):
+        sizes.append(frame.count())
+        return frame.withColumn("prediction", F.when(F.col("t").isNotNull(), F.col("x")))
+
+    found = {r["feature"]: r["importance"] for r in explain.model_permutation_importance(df, "id", ["x", "same", "t"], score).collect()}
+    assert sizes[0] == 40 and sizes[1] < 2 * 40
+    assert found["same"] == 0 and found["t"] == 0 and found["x"] > 0.2
+
+
+def test_draws_tell_rows_of_one_id_apart(spark):
+    df = spark.createDataFrame([(None, 0, "a"), (None, 0, "b"), (5, 0, "c"), (5, 0, "d"), (5, 0, "e")], "response_id bigint, label int, t string")
+    drawn = sampling.draw_with_replacement(df, 400, "draw").collect()
+    assert sorted(r["draw_no"] for r in drawn) == list(range(400))
+    assert {r["t"] for r in drawn} == set("abcde")
+
+
+def test_split_finds_the_end_of_a_quota_within_a_range(spark, monkeypatch):
+    df = spark.range(900).select((F.col("id") % 300).alias("response_id"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    whole = sampling.stratified_split(df).groupBy("response_id", "label", "side").count().collect()
+    monkeypatch.setattr(sampling, "ROWS_PER_RANGE", 20)
+    parts = sampling.stratified_split(df).groupBy("response_id", "label", "side").count().collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, parts))
+    assert sum(r["count"] for r in parts if r["side"] == "test") == 180
+
+
 def test_forest_search_reads_every_candidate(spark):
     import numpy as np
 
