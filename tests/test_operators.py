@@ -264,6 +264,17 @@ def test_only_changed_copies_are_scored_again(spark):
     assert sizes[0] == 40 and sizes[1] < 2 * 40
     assert found["same"] == 0 and found["t"] == 0 and found["x"] > 0.2
 
+    scored = spark.sparkContext.accumulator(0)
+
+    def predict(X):
+        scored.add(len(X))
+        return X[:, 0] > 0
+
+    vectors = df.select("id", "label", F.array(F.col("x").cast("double"), F.lit(7.0)).alias("features"), F.col("x").alias("predicted"))
+    again = {r["feature"]: r["importance"] for r in explain.vector_permutation_importance(vectors, "id", ["x", "same"], predict).collect()}
+    assert again["same"] == 0 and again["x"] > 0.2
+    assert scored.value < 4 * 40
+
 
 def test_draws_tell_rows_of_one_id_apart(spark):
     df = spark.createDataFrame([(None, 0, "a"), (None, 0, "b"), (5, 0, "c"), (5, 0, "d"), (5, 0, "e")], "response_id bigint, label int, t string")
