@@ -51,13 +51,17 @@ class Forest:
         node = np.repeat(self.roots[:, None], len(X), axis=1).reshape(-1)
         row = np.tile(np.arange(len(X)), len(self.roots))
         moving = np.arange(len(node))
+        cells, width = np.ascontiguousarray(X).reshape(-1), X.shape[1]
         while len(moving):
             at = node[moving]
-            on = (self.column[at] >= 0) & (self.rows[at] >= min_samples_split)
+            column = self.column[at]
+            on = column >= 0
+            if min_samples_split > 2:  # no node with fewer rows was split
+                on &= self.rows[at] >= min_samples_split
             if max_depth is not None:
                 on &= self.depth[at] < max_depth
-            moving, at = moving[on], at[on]
-            node[moving] = self.next[at] + (X[row[moving], self.column[at]] > self.threshold[at])
+            moving, at, column = moving[on], at[on], column[on]
+            node[moving] = self.next[at] + (cells[row[moving] * width + column] > self.threshold[at])
         return self.share[node].reshape(len(self.roots), len(X))
 
 

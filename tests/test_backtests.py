@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from kardia.operators.knn import local_vote
+from kardia.operators.knn import local_vote, local_votes
+from kardia.operators.prefix import running_totals
+from kardia.plans import backtests
 from kardia.plans.backtests import repeated_samples
 
 
@@ -18,6 +20,19 @@ def test_samples_follow_the_quotas(spark):
     assert found[(found.side == "test") & (found.label == 1)].groupby("repetition").response_id.nunique().tolist() == [20] * 3
 
 
+def test_repetitions_share_the_sort(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(df, *args, **kwargs):
+        sorted_rows.append(df.count())
+        return running_totals(df, *args, **kwargs)
+
+    monkeypatch.setattr(backtests, "running_totals", counted)
+    rows = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(300)], "response_id bigint, label int")
+    assert repeated_samples(rows, 5, n=10).count() == 5 * (2 * 10 + 2 * 6)
+    assert sorted_rows == [300]
+
+
 def test_votes_equal_a_plain_search():
     draw = np.random.default_rng(1)
     X, Xt = draw.integers(3, size=(80, 3)).astype(float), draw.integers(3, size=(40, 3)).astype(float) + 0.5 * draw.integers(2, size=(40, 1))
@@ -33,3 +48,5 @@ def test_votes_equal_a_plain_search():
             else:
                 want.append(sum(label / d**0.5 for d, label, _ in near) / sum(1 / d**0.5 for d, _, _ in near))
         assert np.allclose(local_vote(X, y, ids, Xt, 7, weights), want)
+    votes = [(3, "uniform"), (7, "distance"), (90, "uniform")]
+    assert all(np.array_equal(found, local_vote(X, y, ids, Xt, *v)) for found, v in zip(local_votes(X, y, ids, Xt, votes), votes, strict=True))
